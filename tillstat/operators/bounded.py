@@ -1,0 +1,27 @@
+"""Size-checked movement of small data: to the driver, or broadcast to tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """Collect ``df`` only if it has at most ``max_rows`` rows; raise otherwise."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
+    return rows
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when a count proves it small, else leave it.
+
+    Beyond the bound the join falls back to a shuffle join that the adaptive
+    planner may still convert at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
