@@ -28,6 +28,7 @@ from tillstat.functions.columns import (
 from tillstat.operators.aggregates import global_sum, weighted_average
 from tillstat.operators.filters import filter_categories, filter_store_and_categories
 from tillstat.operators.windows import attach_group_share
+from tillstat.plans.sql_parts import DATE_SQL, STORE_SQL, TARGET_SQL
 from tillstat.schema import DAILY_REPORT_STORES
 from tillstat.sources.tables import PosTables
 
@@ -90,12 +91,6 @@ def run_average_price_by_store(spark: SparkSession, root: str) -> DataFrame:
     return average_price_by_store(t.receipt_lines, t.targets())
 
 
-# DuckDB: strip one leading U+FEFF from a store name.
-STORE_SQL = "CASE WHEN starts_with(location, chr(65279)) THEN substr(location, 2) ELSE location END"
-# DuckDB: the calendar date of year, month, day, NULL when impossible.
-DATE_SQL = "TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE)"
-TARGET_SQL = "category_name IN (SELECT category_name FROM category_sets WHERE set_name = 'target')"
-
 AVERAGE_PRICE_BY_STORE_SQL = f"""
 SELECT {STORE_SQL} AS location,
        CAST(sum(unit_price * quantity) AS BIGINT) / NULLIF(CAST(sum(quantity) AS BIGINT), 0) AS avg_price
