@@ -286,8 +286,12 @@ _INTS_OK_SQL = " AND ".join(
 _DATE_OF_FIELDS_SQL = (f"TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST({_f('year')} AS INTEGER), "
                        f"TRY_CAST({_f('month')} AS INTEGER), TRY_CAST({_f('day')} AS INTEGER)) AS DATE)")
 
-# Current lines, split, with the first failing reason (NULL when good).
-CLASSIFIED_FEED_SQL = f"""(
+def classified_feed_sql(current_only: bool = True) -> str:
+    """Feed lines (of the current deliveries, or all), split, with the first
+    failing reason (NULL when good)."""
+    where = ("WHERE delivery_id IN (SELECT arg_max(delivery_id, (arrived_at, delivery_id)) FROM pos_feed "
+             "GROUP BY file_name)") if current_only else ""
+    return f"""(
 SELECT *, CASE
     WHEN len(f) <> 20 THEN 'field_count'
     WHEN {_f('category_name')} = '' THEN 'empty_category'
@@ -296,8 +300,10 @@ SELECT *, CASE
     WHEN {_DATE_OF_FIELDS_SQL} IS NULL THEN 'bad_date' END AS reason
 FROM (SELECT p.*, string_split(CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2)
                                     ELSE line END, ',') AS f
-      FROM pos_feed p
-      WHERE delivery_id IN (SELECT arg_max(delivery_id, (arrived_at, delivery_id)) FROM pos_feed GROUP BY file_name)))"""
+      FROM pos_feed p {where}))"""
+
+
+CLASSIFIED_FEED_SQL = classified_feed_sql()
 
 VALIDATE_POS_FEED_SQL = f"""
 SELECT file_name, delivery_id, line_no, line, reason FROM {CLASSIFIED_FEED_SQL} WHERE reason IS NOT NULL
@@ -308,12 +314,17 @@ _TYPED_SQL = ", ".join(
     for n in POS_COLUMNS
 )
 
-INGEST_POS_FEED_SQL = f"""
+def parsed_feed_sql(current_only: bool = True) -> str:
+    return f"""
 SELECT *, TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS sale_date,
        coalesce(holiday_flag = '1', false) AS is_holiday FROM (
-  SELECT {_TYPED_SQL}, file_name, line_no FROM {CLASSIFIED_FEED_SQL} WHERE reason IS NULL)
+  SELECT {_TYPED_SQL}, file_name, line_no{"" if current_only else ", delivery_id"}
+  FROM {classified_feed_sql(current_only)} WHERE reason IS NULL)
 """
 
+
+INGEST_POS_FEED_SQL = parsed_feed_sql()
+
 FEED_QUALITY_BY_FILE_SQL = f"""
 WITH d AS (SELECT delivery_id, file_name, arrived_at, count(*) AS lines FROM pos_feed GROUP BY 1, 2, 3),
 fl AS (SELECT file_name, count(*) AS deliveries, arg_max(delivery_id, (arrived_at, delivery_id)) AS cur

@@ -131,7 +131,7 @@ class LineTable:
         # replaced rows may be gone by then.
         changes_dir = posixpath.join(self.changes_path, f"batch_id={batch_id}")
         if not _exists(self.spark, posixpath.join(changes_dir, "_SUCCESS")):
-            changes.write.mode("overwrite").parquet(changes_dir)
+            changes.drop("batch_id").write.mode("overwrite").parquet(changes_dir)
         overwrite_partitions(good.select(*ROW_SCHEMA.fieldNames()), self.rows_path, ["file_name"])
         overwrite_partitions(fd.bad_lines(classified), self.quarantine_path, ["delivery_id"])
         fresh.select("file_name", "delivery_id", "arrived_at").write.mode("overwrite").parquet(
