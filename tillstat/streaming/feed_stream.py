@@ -312,11 +312,11 @@ def run_stream_late_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def share_alerts(rows: DataFrame, targets: Iterable[str], history_days: int = 28, min_history: int = 7,
-                 sigmas: float = 3.0) -> DataFrame:
+                 sigmas: float = 3.0, min_band: float = 0.01) -> DataFrame:
     """Store-days whose target share of revenue lies outside the store's
-    recent range: the mean plus or minus ``sigmas`` standard deviations of
-    its daily shares over the previous ``history_days`` calendar days (at
-    least ``min_history`` of them with sales)."""
+    recent range: the mean plus or minus ``sigmas`` standard deviations (but
+    at least ``min_band``) of its daily shares over the previous
+    ``history_days`` calendar days, of which at least ``min_history`` had sales."""
     a = amount()
     daily = (
         rows.groupBy("location", "sale_date")
@@ -327,8 +327,9 @@ def share_alerts(rows: DataFrame, targets: Iterable[str], history_days: int = 28
     stats = daily.select(
         "*", F.count("daily_share").over(w).alias("history_days"),
         F.avg("daily_share").over(w).alias("mean_share"), F.stddev_pop("daily_share").over(w).alias("sd_share"))
-    low = F.col("mean_share") - sigmas * F.col("sd_share")
-    high = F.col("mean_share") + sigmas * F.col("sd_share")
+    band = F.greatest(sigmas * F.col("sd_share"), F.lit(min_band))
+    low = F.col("mean_share") - band
+    high = F.col("mean_share") + band
     return stats.where((F.col("history_days") >= min_history) & F.col("daily_share").isNotNull()
                        & ((F.col("daily_share") < low) | (F.col("daily_share") > high))).select(
         "location", "sale_date", "target_amount", "amount", "daily_share", "history_days",
