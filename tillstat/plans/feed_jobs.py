@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from tillstat.functions.columns import amount, calendar_date, in_categories, is_holiday, strip_bom
 from tillstat.functions.lookups import with_site_type
-from tillstat.operators.bounded import small_side
 from tillstat.schema import POS_COLUMNS, POS_FIELDS, TEXT_COLUMNS
 from tillstat.session import work_path
 from tillstat.sources import feed as fd
@@ -112,10 +111,9 @@ def redelivery_diff(feed: DataFrame) -> DataFrame:
     Both deliveries' lines are keyed by (new delivery, line number) and
     matched with one full outer join, hash-partitioned on that pair.
     """
-    pairs = small_side(
+    pairs = (
         delivery_sequence(feed).where(F.col("previous_delivery_id").isNotNull())
-        .select("delivery_id", "file_name", "previous_delivery_id"),
-        fd.MAX_BROADCAST_DELIVERIES,
+        .select("delivery_id", "file_name", "previous_delivery_id")
     )
     text = feed.select("delivery_id", "line_no", fd.clean_line().alias("text"))
     new = text.join(pairs.select("delivery_id"), "delivery_id").withColumnRenamed("text", "new_text")

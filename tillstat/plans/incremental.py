@@ -4,8 +4,12 @@
 delivery replaces every row of its file name, and a delivery older than the
 one already held for its file is ignored.  Layout under one folder:
 
-* ``rows/``       - Parquet partitioned by ``file_name``; a delivery's rows
-                    replace their file's partition (dynamic partition overwrite)
+* ``rows/``       - Parquet partitioned by (file_month, file_bucket): the
+                    month in the file name and a hash bucket of the file name.
+                    A batch rewrites only the partitions its files fall in -
+                    their other files' rows plus the new delivery's good rows
+                    (dynamic partition overwrite) - so partitions stay few and
+                    large whatever the number of files
 * ``ledger/``     - append-only record of applied deliveries, one folder per batch
 * ``quarantine/`` - rejected lines, one partition per delivery
 * ``changes/``    - signed change rows per batch (+1 new row, -1 replaced row),
@@ -40,8 +44,17 @@ from tillstat.sources.sinks import overwrite_partitions
 
 LEDGER_SCHEMA = "file_name string, delivery_id bigint, arrived_at timestamp, batch_id bigint"
 ROW_SCHEMA = T.StructType(list(INGEST_SCHEMA.fields) + [T.StructField("delivery_id", T.LongType())])
+STORED_ROW_SCHEMA = T.StructType(list(ROW_SCHEMA.fields) + [T.StructField("file_month", T.StringType()),
+                                                            T.StructField("file_bucket", T.IntegerType())])
 CHANGE_SCHEMA = T.StructType(list(ROW_SCHEMA.fields) + [T.StructField("sign", T.IntegerType()),
                                                         T.StructField("batch_id", T.LongType())])
+PARTITIONS = ["file_month", "file_bucket"]
+
+
+def file_partition(df: DataFrame, buckets: int) -> DataFrame:
+    """Add the storage partition of each row's file."""
+    return df.withColumn("file_month", F.substring("file_name", 1, 7)).withColumn(
+        "file_bucket", F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -54,9 +67,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class LineTable:
     """The typed line table kept current by file, with its delivery ledger."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
         self.rows_path = posixpath.join(self.path, "rows")
         self.ledger_path = posixpath.join(self.path, "ledger")
         self.quarantine_path = posixpath.join(self.path, "quarantine")
@@ -78,14 +92,17 @@ class LineTable:
                     F.col("_k.arrived_at").alias("arrived_at"))
         )
 
-    def raw_rows(self) -> DataFrame:
+    def stored_rows(self) -> DataFrame:
         if not _exists(self.spark, self.rows_path):
-            return self.spark.createDataFrame([], ROW_SCHEMA)
-        return self.spark.read.schema(ROW_SCHEMA).parquet(self.rows_path)
+            return self.spark.createDataFrame([], STORED_ROW_SCHEMA)
+        return self.spark.read.schema(STORED_ROW_SCHEMA).parquet(self.rows_path)
+
+    def raw_rows(self) -> DataFrame:
+        return self.stored_rows().select(*ROW_SCHEMA.fieldNames())
 
     def read(self) -> DataFrame:
         """Current rows: those of the delivery each file holds."""
-        keep = small_side(self.held().select("file_name", "delivery_id"), fd.MAX_BROADCAST_DELIVERIES)
+        keep = self.held().select("file_name", "delivery_id")
         return self.raw_rows().join(keep, ["file_name", "delivery_id"], "left_semi").select(*fd.INGEST_COLUMNS)
 
     def quarantine(self) -> DataFrame:
@@ -114,25 +131,39 @@ class LineTable:
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Apply one batch of feed rows; returns the applied deliveries (with the
         delivery each replaced), or None when the batch holds nothing new."""
-        fresh = fd_checkpoint(self.fresh_deliveries(batch))
+        fresh = fd_checkpoint(file_partition(self.fresh_deliveries(batch), self.buckets))
         if fresh.isEmpty():
             return None
-        ids = small_side(fresh.select("delivery_id"), fd.MAX_BROADCAST_DELIVERIES)
+        ids = fresh.select("delivery_id")
         classified = fd_checkpoint(fd.classify(batch.join(ids, "delivery_id", "left_semi")))
-        good = fd.parse_good_lines(classified, keep=["delivery_id"])
-        replaced = self.raw_rows().join(
-            small_side(fresh.select("file_name", F.col("replaced_delivery_id").alias("delivery_id"))
-                       .where(F.col("delivery_id").isNotNull()), fd.MAX_BROADCAST_DELIVERIES),
+        good = file_partition(fd.parse_good_lines(classified, keep=["delivery_id"]), self.buckets)
+        # The partitions this batch rewrites, as literal lists for partition pruning.
+        parts = collect_bounded(fresh.select(*PARTITIONS).distinct(), 1_000_000, "touched partitions")
+        months = sorted({r["file_month"] for r in parts})
+        bucket_ids = sorted({r["file_bucket"] for r in parts})
+        stored = (
+            self.stored_rows().where(F.col("file_month").isin(months) & F.col("file_bucket").isin(bucket_ids))
+            .join(fresh.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi")
+        )
+        fresh_files = fresh.select("file_name")
+        # Only the rows of the delivery each file held count as replaced;
+        # older rows still stored for a file are already out of the sums.
+        replaced = stored.join(
+            fresh.select("file_name", F.col("replaced_delivery_id").alias("delivery_id")),
             ["file_name", "delivery_id"], "left_semi")
-        changes = good.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        kept = stored.join(fresh_files, "file_name", "left_anti")
         # Changes first: they read the rows about to be replaced.  A replay
         # of a batch whose changes were already written keeps them, since the
         # replaced rows may be gone by then.
         changes_dir = posixpath.join(self.changes_path, f"batch_id={batch_id}")
         if not _exists(self.spark, posixpath.join(changes_dir, "_SUCCESS")):
-            changes.drop("batch_id").write.mode("overwrite").parquet(changes_dir)
-        overwrite_partitions(good.select(*ROW_SCHEMA.fieldNames()), self.rows_path, ["file_name"])
+            changes = good.select(*ROW_SCHEMA.fieldNames()).withColumn("sign", F.lit(1)).unionByName(
+                replaced.select(*ROW_SCHEMA.fieldNames()).withColumn("sign", F.lit(-1)))
+            changes.write.mode("overwrite").parquet(changes_dir)
+        # The new content of the touched partitions is materialised before
+        # those partitions are overwritten, since it is read from them.
+        content = fd_checkpoint(kept.unionByName(good.select(*STORED_ROW_SCHEMA.fieldNames())))
+        overwrite_partitions(content, self.rows_path, PARTITIONS)
         overwrite_partitions(fd.bad_lines(classified), self.quarantine_path, ["delivery_id"])
         fresh.select("file_name", "delivery_id", "arrived_at").write.mode("overwrite").parquet(
             posixpath.join(self.ledger_path, f"batch_id={batch_id}"))
@@ -153,10 +184,17 @@ def arrival_batches(feed: DataFrame, unit: str = "quarter") -> list[tuple[object
     return [(k, feed.where(key == F.lit(k))) for k in keys]
 
 
+def has_news(table: LineTable, feed: DataFrame) -> bool:
+    """Whether any file's latest delivery in ``feed`` is newer than the one held.
+    If not, no batch of the feed can change the table."""
+    return not table.fresh_deliveries(feed).isEmpty()
+
+
 def merge_deliveries(table: LineTable, feed: DataFrame, unit: str = "quarter") -> DataFrame:
     """Apply a whole feed in arrival-ordered batches; returns the current rows."""
-    for i, (_, batch) in enumerate(arrival_batches(feed, unit)):
-        table.apply(batch, i)
+    if has_news(table, feed):
+        for i, (_, batch) in enumerate(arrival_batches(feed, unit)):
+            table.apply(batch, i)
     return table.read()
 
 
@@ -223,6 +261,8 @@ class MonthlyStoreSales:
 def incremental_monthly_sales(table: LineTable, monthly: MonthlyStoreSales, feed: DataFrame,
                               unit: str = "quarter") -> DataFrame:
     """Apply a feed batch by batch, refreshing the touched months after each."""
+    if not has_news(table, feed):
+        return monthly.read()
     for i, (_, batch) in enumerate(arrival_batches(feed, unit)):
         if table.apply(batch, i) is not None:
             monthly.refresh(table, i)

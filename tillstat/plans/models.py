@@ -143,13 +143,13 @@ def receipt_features(lines: DataFrame, stores: DataFrame, targets: Iterable[str]
                       *[F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in _CATEGORICAL])
 
 
-def propensity_pipeline() -> tuple[Pipeline, LogisticRegression]:
+def propensity_features() -> Pipeline:
+    """Index and one-hot encode the receipt codes into one feature vector."""
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in _CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in _CATEGORICAL], outputCols=[f"{c}_v" for c in _CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in _CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
-    return Pipeline(stages=[*idx, enc, vec, lr]), lr
+    return Pipeline(stages=[*idx, enc, vec])
 
 
 def target_purchase_propensity(lines: DataFrame, stores: DataFrame, targets: Iterable[str],
@@ -165,14 +165,16 @@ def target_purchase_propensity(lines: DataFrame, stores: DataFrame, targets: Ite
         "label", F.col("has_target").cast("double")).withColumn(
         "is_holdout", uniform_by_key("receipt_id", seed) < holdout)
     train = feats.where(~F.col("is_holdout"))
+    encoder = propensity_features().fit(train)
+    encoded = encoder.transform(feats)
     # Regularisation strength chosen on a validation split of the training
-    # receipts, by log loss.
-    pipeline, lr = propensity_pipeline()
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1, 1.0]).build()
-    tuner = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
+    # receipts, by log loss; the encoders are fitted once, outside the search.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.003, 0.03, 0.3]).build()
+    tuner = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
                                  evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"))
-    model = tuner.fit(train).bestModel
-    scored = model.transform(feats).withColumn("propensity", vector_to_array("probability")[1])
+    model = tuner.fit(encoded.where(~F.col("is_holdout"))).bestModel
+    scored = model.transform(encoded).withColumn("propensity", vector_to_array("probability")[1])
     held = scored.where(F.col("is_holdout"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(held)
     base = train.agg(F.avg("label")).scalar()

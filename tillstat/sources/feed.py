@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstat.functions.columns import calendar_date
-from tillstat.operators.bounded import small_side
 from tillstat.schema import BOM, POS_FIELDS
 
-# Deliveries of one feed up to this many are broadcast for the semi-join.
+# Deliveries up to this many are broadcast after a counted check.
 MAX_BROADCAST_DELIVERIES = 2_000_000
 
 # Validation reasons, in the order the checks are applied.
@@ -54,7 +53,10 @@ def current_deliveries(feed: DataFrame) -> DataFrame:
 
 def current_lines(feed: DataFrame) -> DataFrame:
     """Lines of the latest delivery of each file."""
-    keep = small_side(current_deliveries(feed).select("delivery_id"), MAX_BROADCAST_DELIVERIES)
+    # The current-delivery table shrinks the feed to one row per file; the
+    # adaptive planner measures it after its shuffle and broadcasts it when
+    # small, else keeps a shuffle join.
+    keep = current_deliveries(feed).select("delivery_id")
     return feed.join(keep, "delivery_id", "left_semi")
 
 
@@ -101,9 +103,20 @@ def reason(fields: Column) -> Column:
     )
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column computed exactly once per row.
+
+    The value goes through a one-element generator: the optimizer cannot
+    push a later filter on it below the generator, so the expression is not
+    copied into that filter and evaluated a second time.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (the split clean line) and ``reason`` (NULL when good)."""
-    return lines.withColumn("fields", split_fields(clean_line())).withColumn("reason", reason(F.col("fields")))
+    with_fields = _once(lines, "fields", split_fields(clean_line()))
+    return _once(with_fields, "reason", reason(F.col("fields")))
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:

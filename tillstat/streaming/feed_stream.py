@@ -195,9 +195,7 @@ class HourlyTargetSales:
         lo = None if prev is None else prev - self.lateness - hour
         seen = self._read(self.deliveries_path, _DELIVERY_DDL).where(F.col("batch_id") <= batch_id)
         w = Window.partitionBy("file_name").orderBy("arrived_at", "delivery_id")
-        sequence = small_side(
-            seen.select("delivery_id", "arrived_at", F.lead("arrived_at").over(w).alias("next_arrival")),
-            fd.MAX_BROADCAST_DELIVERIES)
+        sequence = seen.select("delivery_id", "arrived_at", F.lead("arrived_at").over(w).alias("next_arrival"))
         pending = self._read(self.pending_path, _PENDING_DDL).where(F.col("batch_id") <= batch_id)
         pending = pending.where(F.col("window_date") <= F.lit(hi.date()))
         if lo is not None:
@@ -277,8 +275,8 @@ class LateDeliveryAudit:
             posixpath.join(self.deliveries_path, f"batch_id={batch_id}"))
         seen = self._read(self.deliveries_path, _DELIVERY_DDL).where(F.col("batch_id") <= batch_id)
         new = seen.where(F.col("batch_id") == batch_id).drop("batch_id")
-        earlier = small_side(seen.select(F.col("file_name").alias("_f"), F.col("arrived_at").alias("_a"),
-                                         F.col("delivery_id").alias("_d")), fd.MAX_BROADCAST_DELIVERIES)
+        earlier = seen.select(F.col("file_name").alias("_f"), F.col("arrived_at").alias("_a"),
+                              F.col("delivery_id").alias("_d"))
         has_earlier = new.join(
             earlier, (F.col("_f") == F.col("file_name"))
             & (F.struct(F.col("_a"), F.col("_d")) < F.struct(F.col("arrived_at"), F.col("delivery_id"))),
