@@ -272,13 +272,17 @@ def incremental_monthly_sales(table: LineTable, monthly: MonthlyStoreSales, feed
 # ---------------------------------------------------------------- jobs
 
 
+# Version of the on-disk layout of job state; a new layout starts from new folders.
+STATE_LAYOUT = "v2"
+
+
 def state_path(spark: SparkSession, job: str, root: str) -> str:
     """A state folder of one job for one input folder, below the work folder."""
     import hashlib
 
     from tillstat.session import work_path
 
-    return work_path(spark, "state", job, hashlib.sha1(root.encode()).hexdigest()[:16])
+    return work_path(spark, "state", STATE_LAYOUT, job, hashlib.sha1(root.encode()).hexdigest()[:16])
 
 
 def run_merge_redelivered_files(spark: SparkSession, root: str) -> DataFrame:

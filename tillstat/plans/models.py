@@ -166,7 +166,9 @@ def target_purchase_propensity(lines: DataFrame, stores: DataFrame, targets: Ite
         "is_holdout", uniform_by_key("receipt_id", seed) < holdout)
     train = feats.where(~F.col("is_holdout"))
     encoder = propensity_features().fit(train)
-    encoded = encoder.transform(feats)
+    # Encoded receipts are written to the checkpoint folder once; the search
+    # and the training iterations read them instead of re-aggregating lines.
+    encoded = encoder.transform(feats).checkpoint(eager=True)
     # Regularisation strength chosen on a validation split of the training
     # receipts, by log loss; the encoders are fitted once, outside the search.
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30)
