@@ -365,3 +365,14 @@ SELECT delivery_id, file_name, arrived_at, month_start,
 FROM (SELECT delivery_id, file_name, arrived_at, CAST(substr(file_name, 1, 7) || '-01' AS DATE) AS month_start,
              count(*) AS lines FROM pos_feed GROUP BY 1, 2, 3)
 """
+
+CURATE_RECEIPT_LINES_SQL = f"""
+SELECT {", ".join("l." + c if c != "location" else "CASE WHEN starts_with(l.location, chr(65279)) THEN substr(l.location, 2) ELSE l.location END AS location" for c in POS_COLUMNS)},
+       TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS sale_date,
+       coalesce(holiday_flag = '1', false) AS is_holiday, unit_price * quantity AS amount,
+       coalesce(category_name IN (SELECT category_name FROM category_sets WHERE set_name = 'target'), false) AS is_target,
+       s.site_type
+FROM receipt_lines l
+LEFT JOIN stores s ON s.location = CASE WHEN starts_with(l.location, chr(65279)) THEN substr(l.location, 2)
+                                       ELSE l.location END
+"""
