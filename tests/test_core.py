@@ -1,4 +1,4 @@
-"""The original sales analyses against their DuckDB formulations."""
+"""The core sales analyses against their DuckDB formulations."""
 
 from __future__ import annotations
 

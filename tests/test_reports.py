@@ -1,4 +1,4 @@
-"""Whole report jobs: text layouts, read-back values and the one-read driver."""
+"""Whole report jobs: text layouts, read-back values and the one-read job."""
 
 from __future__ import annotations
 

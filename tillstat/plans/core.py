@@ -1,6 +1,6 @@
 """Sales of the rice-ball and nutrition-product categories per store and day.
 
-These are the original five jobs of the chain's analysis, each a single scan
+These are the chain's standing sales analyses, each a single scan
 with filters pushed into Parquet, one partial-plus-final aggregate, and - for
 the weekday share - one window over the already aggregated store-days.
 Categories and stores are parameters; the defaults come from the
@@ -22,7 +22,6 @@ from tillstat.functions.columns import (
     iso_weekday,
     ratio,
     store,
-    strip_bom,
     target_sum,
 )
 from tillstat.operators.aggregates import global_sum, weighted_average

@@ -262,7 +262,7 @@ def run_curate_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
                                 work_path(spark, "tables", "receipt_lines_curated"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same jobs as DuckDB SQL
 
 _INT_SQL = {"year": "INTEGER", "month": "INTEGER", "day": "INTEGER", "weekday": "INTEGER", "hour": "INTEGER",
             "minute": "INTEGER", "second": "INTEGER", "unit_price": "BIGINT", "quantity": "BIGINT",

@@ -276,13 +276,30 @@ def incremental_monthly_sales(table: LineTable, monthly: MonthlyStoreSales, feed
 STATE_LAYOUT = "v2"
 
 
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, '' if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return ""
+    status = fs.getFileStatus(jpath)
+    return f"{fs.getContentSummary(jpath).getLength()}:{status.getModificationTime()}"
+
+
 def state_path(spark: SparkSession, job: str, root: str) -> str:
-    """A state folder of one job for one input folder, below the work folder."""
+    """A state folder of one job for one input folder, below the work folder.
+
+    The key includes the feed table's size and modification time, so state
+    built from other data at the same path is never reused.
+    """
     import hashlib
 
     from tillstat.session import work_path
+    from tillstat.sources.tables import table_path
 
-    return work_path(spark, "state", STATE_LAYOUT, job, hashlib.sha1(root.encode()).hexdigest()[:16])
+    key = root + "|" + _fingerprint(spark, table_path(root, "pos_feed"))
+    return work_path(spark, "state", STATE_LAYOUT, job, hashlib.sha1(key.encode()).hexdigest()[:16])
 
 
 def run_merge_redelivered_files(spark: SparkSession, root: str) -> DataFrame:

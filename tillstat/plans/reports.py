@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstat.functions.columns import in_categories, ratio
+from tillstat.functions.columns import ratio
 from tillstat.functions.text import compact_date, date_label, holiday_text, number_text, two_decimals
 from tillstat.operators.bounded import small_side
 from tillstat.plans import core
@@ -263,7 +263,7 @@ def run_all_reports_one_read(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(out, "_latest_summary"))
 
 
-# Locations of reference SQL for the reports (over ingest_pos_feed's rows).
+# The reports as DuckDB SQL over the ingested rows, for tests.
 def report_sql(ingest_sql: str) -> Mapping[str, str]:
     rows = f"({ingest_sql})"
     tgt = "category_name IN (SELECT category_name FROM category_sets WHERE set_name = 'target')"

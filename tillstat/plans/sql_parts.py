@@ -1,6 +1,6 @@
-"""DuckDB fragments shared by the reference SQL of the analyses.
+"""DuckDB fragments shared by the SQL formulations of the analyses.
 
-The reference SQL states each analysis independently of Spark; tests run it
+Each analysis is also stated as DuckDB SQL, independently of Spark; tests run it
 in DuckDB over the same Parquet tables and compare results row for row.
 """
 
