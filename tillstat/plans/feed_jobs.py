@@ -167,10 +167,17 @@ def late_delivery_audit(feed: DataFrame) -> DataFrame:
 _PADDED = {"month", "day", "hour", "minute", "second"}
 
 
+def _pad(c: F.Column, width: int) -> F.Column:
+    """Zero-padded decimal text of a non-negative number narrower than
+    ``width``; other numbers as plain text (as printf's %0Nd would)."""
+    text = c.cast("string")
+    return F.when((c >= 0) & (F.length(text) < width), F.lpad(text, width, "0")).otherwise(text)
+
+
 def _csv_field(name: str, dtype) -> F.Column:
     c = F.col(name)
     if name in _PADDED:
-        text = F.format_string("%02d", c)
+        text = _pad(c, 2)
     elif dtype.typeName() == "string":
         text = c
     else:
@@ -184,10 +191,11 @@ def csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     carriage return or line feed."""
     unsafe = F.lit(False)
     for name in TEXT_COLUMNS:
-        unsafe = unsafe | F.coalesce(F.col(name).rlike("[,\r\n]"), F.lit(False))
+        c = F.col(name)
+        unsafe = unsafe | F.coalesce(c.contains(",") | c.contains("\r") | c.contains("\n"), F.lit(False))
     flagged = lines.withColumn("_unsafe", unsafe)
     written = flagged.where(~F.col("_unsafe")).select(
-        F.format_string("%04d-%02d", "year", "month").alias("folder"),
+        F.concat(_pad(F.col("year"), 4), F.lit("-"), _pad(F.col("month"), 2)).alias("folder"),
         F.concat_ws(",", *[_csv_field(n, t) for n, t in POS_FIELDS]).alias("line"),
     )
     rejected = flagged.where(F.col("_unsafe")).select(*POS_COLUMNS)
@@ -215,16 +223,14 @@ def scan_pos_csv(spark: SparkSession, path: str) -> DataFrame:
     byte-order mark at the start of any line is removed, so files joined
     end to end read the same as separate files."""
     raw = spark.read.text(path).select(strip_bom("value").alias("line"))
-    classified = raw.withColumn("fields", fd.split_fields(F.col("line"))).withColumn(
-        "reason", fd.reason(F.col("fields")))
+    classified = fd.classify_text(raw, F.col("line"))
     return classified.where(F.col("reason").isNull()).select(*fd.typed_fields(F.col("fields")))
 
 
 def validate_pos_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of POS text files that fails validation, with the reason."""
     raw = spark.read.text(path).select(strip_bom("value").alias("line"))
-    return raw.select("line", fd.reason(fd.split_fields(F.col("line"))).alias("reason")).where(
-        F.col("reason").isNotNull())
+    return fd.classify_text(raw, F.col("line")).where(F.col("reason").isNotNull()).select("line", "reason")
 
 
 # ---------------------------------------------------------------- curated table

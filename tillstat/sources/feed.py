@@ -113,12 +113,18 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (the split clean line) and ``reason`` (NULL when good)."""
-    with_fields = _once(lines, "fields", split_fields(clean_line()))
+def classify_text(lines: DataFrame, text: Column) -> DataFrame:
+    """Add ``fields`` (``text`` split on commas) and ``reason`` (NULL when good),
+    each evaluated once per line."""
+    with_fields = _once(lines, "fields", split_fields(text))
     return _once(with_fields, "reason", reason(F.col("fields")))
 
 
+def classify(lines: DataFrame) -> DataFrame:
+    """Classify feed rows: line 1 loses its byte-order mark before the split."""
+    return classify_text(lines, clean_line())
+
+
 def bad_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(
         "file_name", "delivery_id", "line_no", "line", "reason")
