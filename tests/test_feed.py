@@ -47,7 +47,7 @@ def _swap(i: int, value: str) -> str:
 # Made-up till lines for the test, each broken in one way.
 ODD_LINES = [
     (GOOD, None),
-    ("﻿" + GOOD, None),
+    ("\ufeff" + GOOD, None),
     ("", "field_count"),
     (",".join(GOOD.split(",")[:19]), "field_count"),
     (GOOD + ",extra", "field_count"),
@@ -75,7 +75,7 @@ def test_validation_reasons_on_odd_lines(spark):
     # Only line 1 loses its byte-order mark; the mark on line 2 stays in the store name.
     assert got == want
     parsed = {r["line_no"]: r for r in fd.parse_good_lines(fd.classify(feed)).collect()}
-    assert parsed[1]["location"] == "オフィス街1" and parsed[2]["location"] == "﻿オフィス街1"
+    assert parsed[1]["location"] == "オフィス街1" and parsed[2]["location"] == "\ufeffオフィス街1"
     assert parsed[1]["sale_date"] == dt.date(2003, 1, 6) and parsed[1]["holiday_flag"] is None
     assert parsed[10]["hour"] is None and parsed[14]["quantity"] == -1 and parsed[15]["quantity"] == 1
     assert parsed[16]["location"] == '"特製弁当'
