@@ -90,3 +90,15 @@ def test_all_reports_one_read_matches_single_reports(spark, root):
         else:
             folder = [f for (r, f) in summary if r == name][0]
             assert summary[(name, folder)] == single.count()
+
+
+def test_report_lines_keep_empty_fields(spark):
+    # Made-up rows with a missing item name and a missing store name.
+    rows = spark.createDataFrame(
+        [(None, None, "おにぎり・おむすび", 100, 2, 200), ("店", "梅", "おにぎり・おむすび", 100, 1, 100)],
+        "location string, item_name string, category_name string, unit_price long, quantity long, "
+        "total_price long")
+    items = {r["item_name"]: r["line"] for r in reports.units_by_item_lines(rows, ["おにぎり・おむすび"]).collect()}
+    assert items == {None: "\t2", "梅": "梅\t1"}
+    totals = {r["location"]: r["line"] for r in reports.store_total_lines(rows).collect()}
+    assert totals == {None: "\t200", "店": "店\t100"}

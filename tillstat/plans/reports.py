@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstat.functions.columns import ratio
-from tillstat.functions.text import compact_date, date_label, holiday_text, number_text, two_decimals
+from tillstat.functions.text import compact_date, date_label, holiday_text, join_fields, number_text, two_decimals
 from tillstat.operators.bounded import small_side
 from tillstat.plans import core
 from tillstat.plans.feed_jobs import write_quarantine
@@ -38,7 +38,7 @@ TAB = "\t"
 def onigiri_count_lines(rows: DataFrame, categories: Iterable[str], label: str) -> DataFrame:
     """``label<TAB>units``; no line when no row matches."""
     units = core.category_units(rows, categories, label)
-    return units.select(F.concat_ws(TAB, "label", F.col("units").cast("string")).alias("line"))
+    return units.select(join_fields(TAB, "label", "units").alias("line"))
 
 
 def target_avg_price_lines(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
@@ -49,7 +49,7 @@ def target_avg_price_lines(rows: DataFrame, targets: Iterable[str]) -> DataFrame
         .groupBy("location")
         .agg(ratio(F.sum(F.col("unit_price") * F.col("quantity")), F.sum("quantity")).alias("avg_price"))
     )
-    return avg.select("location", F.concat_ws(TAB, "location", two_decimals("avg_price")).alias("line"))
+    return avg.select("location", join_fields(TAB, "location", two_decimals("avg_price")).alias("line"))
 
 
 def daily_store_lines(rows: DataFrame, targets: Iterable[str], stores: DataFrame,
@@ -67,16 +67,15 @@ def daily_store_lines(rows: DataFrame, targets: Iterable[str], stores: DataFrame
     return daily.join(aliases, "location", "left").select(
         F.concat(F.lit(prefix), F.coalesce("alias", "location")).alias("folder"),
         "location", "sale_date", "weekday",
-        F.concat_ws(TAB, date_label("sale_date", "weekday"),
-                    holiday_text(F.col("holiday_flag").eqNullSafe("1")),
-                    "location", F.col("sales").cast("string")).alias("line"),
+        join_fields(TAB, date_label("sale_date", "weekday"), holiday_text(F.col("holiday_flag").eqNullSafe("1")),
+                    "location", "sales").alias("line"),
     )
 
 
 def store_total_lines(rows: DataFrame) -> DataFrame:
     totals = rows.groupBy("location").agg(F.sum("total_price").alias("total_sales"))
     return totals.select("location", "total_sales",
-                         F.concat_ws(TAB, "location", F.col("total_sales").cast("string")).alias("line"))
+                         join_fields(TAB, "location", "total_sales").alias("line"))
 
 
 def daily_weekday_share_lines(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
@@ -84,7 +83,7 @@ def daily_weekday_share_lines(rows: DataFrame, targets: Iterable[str]) -> DataFr
     shares = core.daily_and_weekday_share(rows, targets)
     return shares.select(
         "location", "sale_date", "weekday", "daily_share", "weekday_share",
-        F.concat(F.col("location"), F.lit(":"), compact_date("sale_date"), F.lit(TAB),
+        F.concat(F.coalesce("location", F.lit("")), F.lit(":"), compact_date("sale_date"), F.lit(TAB),
                  F.col("weekday").cast("string"), F.lit(":"), number_text("daily_share"), F.lit(":"),
                  number_text("weekday_share")).alias("line"),
     )
@@ -93,7 +92,7 @@ def daily_weekday_share_lines(rows: DataFrame, targets: Iterable[str]) -> DataFr
 def units_by_item_lines(rows: DataFrame, categories: Iterable[str]) -> DataFrame:
     units = core.category_units_by_item(rows, categories)
     return units.select("item_name", "units",
-                        F.concat_ws(TAB, "item_name", F.col("units").cast("string")).alias("line"))
+                        join_fields(TAB, "item_name", "units").alias("line"))
 
 
 # ---------------------------------------------------------------- reading reports back
@@ -112,7 +111,7 @@ def read_onigiri_count(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_target_avg_price(spark: SparkSession, path: str) -> DataFrame:
-    return read_text_report(spark, path).select(_field(0).alias("location"), "line")
+    return read_text_report(spark, path).select(F.nullif(_field(0), F.lit("")).alias("location"), "line")
 
 
 def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
@@ -126,14 +125,14 @@ def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
 
 def read_store_total(spark: SparkSession, path: str) -> DataFrame:
     return read_text_report(spark, path).select(
-        _field(0).alias("location"), _field(1).cast("long").alias("total_sales"), "line")
+        F.nullif(_field(0), F.lit("")).alias("location"), _field(1).cast("long").alias("total_sales"), "line")
 
 
 def read_daily_weekday_share(spark: SparkSession, path: str) -> DataFrame:
     head, tail = _field(0), _field(1)
     parts = F.split(tail, ":", -1)
     return read_text_report(spark, path).select(
-        F.regexp_extract(head, r"^(.*):[0-9]{8}$", 1).alias("location"),
+        F.nullif(F.regexp_extract(head, r"^(.*):[0-9]{8}$", 1), F.lit("")).alias("location"),
         F.to_date(F.regexp_extract(head, r":([0-9]{8})$", 1), "yyyyMMdd").alias("sale_date"),
         parts[0].cast("int").alias("weekday"), _ratio_back(parts[1]).alias("daily_share"),
         _ratio_back(parts[2]).alias("weekday_share"), "line")
@@ -141,7 +140,7 @@ def read_daily_weekday_share(spark: SparkSession, path: str) -> DataFrame:
 
 def read_units_by_item(spark: SparkSession, path: str) -> DataFrame:
     return read_text_report(spark, path).select(
-        F.regexp_extract("line", r"^(.*)\t-?[0-9]+$", 1).alias("item_name"),
+        F.nullif(F.regexp_extract("line", r"^(.*)\t-?[0-9]+$", 1), F.lit("")).alias("item_name"),
         F.regexp_extract("line", r"\t(-?[0-9]+)$", 1).cast("long").alias("units"), "line")
 
 
