@@ -21,6 +21,10 @@ from tillstat.schema import RICE_BALL_SET, TARGET_SET
 # and is inlined into the plan as a literal set.
 MAX_CATEGORY_SET = 10_000
 
+# Small lookups (category lists, labels) already brought to the driver, keyed
+# by session, table path, size and modification time.
+_LOOKUPS: dict[tuple, object] = {}
+
 
 def table_path(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
@@ -61,14 +65,36 @@ class PosTables:
         return self.table("category_sets")
 
     def category_names(self, set_name: str) -> list[str]:
-        return category_names(self.category_sets, set_name)
+        key = self._lookup_key("category_sets", set_name)
+        if key is None:
+            return category_names(self.category_sets, set_name)
+        if key not in _LOOKUPS:
+            _LOOKUPS[key] = category_names(self.category_sets, set_name)
+        return list(_LOOKUPS[key])
+
+    def _lookup_key(self, table: str, *parts: str) -> tuple | None:
+        """Cache key of a small lookup: the session, the table's path, size and
+        modification time; None when the table cannot be inspected."""
+        sc = self.spark.sparkContext
+        try:
+            jpath = sc._jvm.org.apache.hadoop.fs.Path(table_path(self.root, table))
+            fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+            stamp = (fs.getContentSummary(jpath).getLength(), fs.getFileStatus(jpath).getModificationTime())
+        except Exception:
+            return None
+        return (sc.applicationId, table_path(self.root, table), stamp, *parts)
 
     def targets(self) -> list[str]:
         return self.category_names(TARGET_SET)
 
     def rice_ball(self) -> tuple[list[str], str]:
         """Names of the rice-ball list and its report label."""
-        return self.category_names(RICE_BALL_SET), set_label(self.category_sets, RICE_BALL_SET)
+        key = self._lookup_key("category_sets", RICE_BALL_SET, "label")
+        if key is None:
+            return self.category_names(RICE_BALL_SET), set_label(self.category_sets, RICE_BALL_SET)
+        if key not in _LOOKUPS:
+            _LOOKUPS[key] = set_label(self.category_sets, RICE_BALL_SET)
+        return self.category_names(RICE_BALL_SET), _LOOKUPS[key]
 
 
 def category_names(category_sets: DataFrame, set_name: str) -> list[str]:
