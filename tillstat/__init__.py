@@ -15,3 +15,10 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with their code, so workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
