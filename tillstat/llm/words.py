@@ -7,6 +7,7 @@ have equal hashes on every machine; unequal words collide with probability 2**-6
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,3 +76,22 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         runs = runs * _BASE + words[i : i + count]
     return np.unique(mix64(runs))
+
+
+def worker_cache(name: str) -> dict:
+    """A dictionary that lives as long as the Python worker, so that tasks after one another share it."""
+    return sys.modules.setdefault("tillstat_worker_caches", {}).setdefault(name, {})
+
+
+def by_bytes(texts: list[str | None], most: int = CHUNK_BYTES) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about `most` characters; null becomes the empty text."""
+    group: list[str] = []
+    size = 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= most:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
