@@ -14,6 +14,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows of a few numbers each that may be sent to every executor: some 50 MB.
+MOST_BROADCAST_ROWS = 1_000_000
+
+
+def counted(numbers: DataFrame) -> DataFrame:
+    """`numbers`, saved, for a join with a table of texts: marked for broadcast if counted to be small.
+
+    For columns of fixed size only.  The texts then stay where they are; else the join shuffles them.
+    """
+    numbers = saved(numbers)
+    return F.broadcast(numbers) if numbers.count() <= MOST_BROADCAST_ROWS else numbers
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-GROUPS = 64
+GROUPS = 128
 LEAF = 16
 FANOUT = 8
 

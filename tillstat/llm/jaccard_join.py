@@ -5,32 +5,35 @@ The join is exact, up to collisions of 64-bit hashes:
 1. Texts with equal sets fall into one class, and only classes go on.
 2. The hash range is cut into more slices than two similar sets can differ in elements, so
    similar sets agree on a slice.  Each set emits the hashes of as many of its slices as
-   that argument needs; sets that agree on one are joined into a neighbourhood.
-3. Inside a neighbourhood an R-tree over count vectors finds the pairs that can overlap
-   enough, and their sets are compared.  Pairs that are connected already are not compared
-   again, so a neighbourhood of many copies yields links in proportion to its size, not to
-   its pairs.  A large neighbourhood is dealt out in tiles; every pair of tiles is one task's work.
+   that argument needs.  Among the sets that agree on one, an R-tree over count vectors finds
+   those that can overlap enough; they form neighbourhoods.
+3. Inside a neighbourhood the same search yields the pairs whose sets are compared.  Pairs that are
+   connected already are not compared again, so a neighbourhood of many copies yields links in
+   proportion to its size, not to its pairs.  A large neighbourhood is dealt out in tiles; every
+   pair of tiles is one task's work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstat.llm.components import components, saved
+from tillstat.llm.components import components, counted, saved
 from tillstat.llm.count_tree import CountTree, count_vector
 from tillstat.llm.words import mix64, shingle_set, word_hashes
 
 #: Distinct n-grams that one tile holds at most, unless a single text has more.
 TILE_GRAMS = 2_000_000
+#: Sets that agree on a slice and are searched for possible overlaps; more than these form a neighbourhood unsearched.
+SEARCHED_SETS = 2_000
 
-_SIGNATURE_TYPE = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()), ("slices", pa.list_(pa.int64()))])
+_SIGNATURE_TYPE = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()), ("counts", pa.binary()), ("slices", pa.list_(pa.int64()))])
 
 
 def slice_hashes(grams: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -71,6 +74,7 @@ def _signatures(width: int, similarity: Fraction):
                     batch.column("key"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(classes.view(np.int64), mask=np.array([not len(s) for s in sets], dtype=bool)),
+                    pa.array([count_vector(s).tobytes() for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(offsets, np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)),
                 ],
                 schema=_SIGNATURE_TYPE,
@@ -94,26 +98,52 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[at] == a))
 
 
-def link_sets(sets: list[np.ndarray], right_from: int, similarity: Fraction) -> list[tuple[int, int]]:
-    """Links that connect whatever sets of at least this similarity connect.
+def _needed(similarity: Fraction):
+    """The least overlap of sets of two sizes that reaches the similarity."""
+    up, down = similarity.numerator, similarity.numerator + similarity.denominator
+    return lambda size, sizes: -(-up * (size + sizes) // down)
+
+
+def link_points(points: np.ndarray, similarity: Fraction, alike=lambda i, j: True, right_from: int = 0) -> list[tuple[int, int]]:
+    """Links that connect whatever is connected by pairs with count vectors that allow the similarity and that are `alike`.
 
-    With `right_from` 0 all pairs count; else one set must be before that position and one from it on.
+    With `right_from` 0 all pairs count; else one must be before that position and one from it on.
     """
-    up, down = similarity.numerator, similarity.numerator + similarity.denominator
-    needed = lambda size, sizes: -(-up * (size + sizes) // down)
-    points = np.stack([count_vector(s) for s in sets])
-    tree = CountTree(points[right_from:])
-    parent = list(range(len(sets)))
-    links = []
-    for i in range(right_from or len(sets)):
-        for j in tree.search(points[i], needed) + right_from:
-            if (right_from or j > i) and (a := _root(parent, i)) != (b := _root(parent, int(j))):
-                if _shared(sets[i], sets[j]) >= needed(len(sets[i]), len(sets[j])):
-                    parent[max(a, b)] = min(a, b)
-                    links.append((i, int(j)))
+    tree, needed = CountTree(points[right_from:]), _needed(similarity)
+    parent, links = list(range(len(points))), []
+    for i in range(right_from or len(points)):
+        for j in (tree.search(points[i], needed) + right_from).tolist():
+            if (right_from or j > i) and (a := _root(parent, i)) != (b := _root(parent, j)) and alike(i, j):
+                parent[max(a, b)] = min(a, b)
+                links.append((i, j))
     return links
 
 
+def link_sets(sets: list[np.ndarray], right_from: int, similarity: Fraction) -> list[tuple[int, int]]:
+    needed = _needed(similarity)
+    alike = lambda i, j: _shared(sets[i], sets[j]) >= needed(len(sets[i]), len(sets[j]))
+    return link_points(np.stack([count_vector(s) for s in sets]), similarity, alike, right_from)
+
+
+def _edges(classes: list[int], links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([classes[pair[k]] for pair in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def _neighbours(similarity: Fraction):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("slice", "class", "counts")), strict=True))
+        for _, group in groupby(rows, key=lambda r: r[0]):
+            some = list(islice(group, SEARCHED_SETS))
+            classes = [r[1] for r in some]
+            more = [r[1] for r in group]
+            if more:
+                yield _edges(classes + more, [(0, i) for i in range(1, len(some) + len(more))])
+            elif links := link_points(np.stack([np.frombuffer(r[2], np.int32) for r in some]), similarity):
+                yield _edges(classes, links)
+
+    return run
+
+
 def _links(width: int, similarity: Fraction):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -125,9 +155,7 @@ def _links(width: int, similarity: Fraction):
             members = [next(copies) for _, copies in groupby(group, key=lambda r: r[3:5])]
             split = 0 if left == right else sum(r[3] == left for r in members)
             if len(members) > max(split, 1):
-                found = link_sets([r[5] for r in members], split, similarity)
-                ends = [pa.array([members[pair[k]][4] for pair in found], pa.int64()) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+                yield _edges([r[4] for r in members], link_sets([r[5] for r in members], split, similarity))
 
     return run
 
@@ -155,20 +183,18 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fract
     Repeated rows stay repeated.  A null id is a component_id only where no other id is reached.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    signed = saved(texts.mapInArrow(_signatures(width, similarity), "id long, key long, n_shingles long, class long, slices array<long>"))
+    signed = saved(texts.mapInArrow(_signatures(width, similarity), "id long, key long, n_shingles long, class long, counts binary, slices array<long>"))
     classes = signed.where("class is not null").groupBy("class")
     firsts = classes.agg(F.min("id").alias("first_id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
 
     by_slice = Window.partitionBy("slice")
-    near = (
-        classes.agg(F.first("slices").alias("slices"))
-        .select("class", F.explode("slices").alias("slice"))
-        .select("class", F.min("class").over(by_slice).alias("least"))
-        .where("class != least")
-    )
+    slices = classes.agg(F.first("slices").alias("slices")).select("class", F.explode("slices").alias("slice"))
+    agreeing = slices.withColumns({"least": F.min("class").over(by_slice), "most": F.max("class").over(by_slice)}).where("least < most").select("slice", "class")
+    counts = signed.where("class is not null").groupBy("class").agg(F.first("counts").alias("counts"))
+    near = agreeing.join(counts, "class").repartition("slice").sortWithinPartitions("slice").mapInArrow(_neighbours(similarity), "a long, b long")
     areas = components(near)
     area_of = areas.union(areas.select("component", "component").distinct()).toDF("class", "area")
-    members = _tiled(firsts.join(area_of, "class").select("class", "area", "key", "n_shingles"))
+    members = counted(_tiled(firsts.join(area_of, "class").select("class", "area", "key", "n_shingles")))
     together = texts.select("key", "text").join(members, "key").repartition("area", "left", "right").sortWithinPartitions("area", "left", "right", "tile", "class")
     linked = components(together.mapInArrow(_links(width, similarity), "a long, b long")).toDF("class", "component")
 
@@ -189,5 +215,5 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Of repeated rows with one doc_id all stay, as they are one document.
     """
-    groups = similar_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
+    groups = counted(similar_groups(docs).where("component_id != doc_id").select("doc_id").distinct())
     return docs.join(groups, "doc_id", "left_anti")

@@ -36,22 +36,36 @@ REMEMBERED_WORDS = 600_000
 def _encoder(tokenizer_file: str, dtype: str):
     """Encodes texts word by word, each distinct word once.
 
-    The tokenizer drops white space and never joins what white space separates, so the
-    ids of a text are those of its words.
+    The tokenizer drops white space and never joins what white space separates, nor letters and the
+    punctuation after them, so the ids of a text are those of its words and their endings.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     kept = worker_cache(f"{tokenizer_file} {dtype}")
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def learn(words: set[str]) -> None:
+        """Runs of letters are encoded many at a time; each ends with the first token that ends a word."""
+        plain = [w for w in words if w.lower().isalpha()]
+        lines = [" ".join(plain[i : i + 500]) for i in range(0, len(plain), 500)]
+        ids = np.concatenate([np.array(found.ids, dtype=dtype) for found in tokenizer.encode_batch_fast(lines, add_special_tokens=False)] or [np.empty(0, dtype)])
+        size, data = ids.itemsize, ids.tobytes()
+        ends = (np.flatnonzero(ends_word[ids]) + 1) * size
+        kept.update((w, data[a:b]) for w, a, b in zip(plain, [0, *ends.tolist()], ends.tolist(), strict=False))
+        other = list(words.difference(plain))
+        kept.update((w, np.array(found.ids, dtype=dtype).tobytes()) for w, found in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True))
 
     def encode(texts: list[str]) -> list[bytes]:
         words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(kept) > REMEMBERED_WORDS:
             kept.clear()
-        new = list({w for text in words for w in text if w not in kept})
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            kept[word] = np.array(found.ids, dtype=dtype).tobytes()
+        new = {w for text in words for w in text if w not in kept}
+        parts = {w: (stem, w[len(stem) :]) for w in new if (stem := w.rstrip(".,;:!?")) != w and stem.lower().isalpha()}
+        learn({part for pair in parts.values() for part in pair if part not in kept} | new.difference(parts))
+        kept.update((w, kept[stem] + kept[ending]) for w, (stem, ending) in parts.items())
         return [b"".join(map(kept.__getitem__, text)) for text in words]
 
     return encode
