@@ -5,23 +5,14 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
+from pos_compare import data_dir, duck_views
 
 from tillstat.session import local_session
 
-POS_TABLE_NAMES = ["receipt_lines", "pos_feed", "stores", "products", "category_sets"]
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 os.environ.setdefault("TZ", "UTC")
 
 
@@ -43,52 +34,6 @@ def small_root() -> str:
     return data_dir("sf0.001")
 
 
-def duck_views(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in POS_TABLE_NAMES:
-        path = os.path.join(root, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(root):
     return duck_views(root)
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    return v
-
-
-def rows_of_spark(df, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    out = []
-    for r in rel.fetchall():
-        d = dict(zip(names, r))
-        out.append(tuple(_norm(d[c]) for c in columns))
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(spark_df, con, sql, columns=None):
-    columns = columns or spark_df.columns
-    got = rows_of_spark(spark_df, columns)
-    want = rows_of_duck(con, sql, columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import assert_same_rows
+from pos_compare import assert_same_rows
 from pyspark.sql import functions as F
 
 from tillstat.functions.columns import strip_bom

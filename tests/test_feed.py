@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows
+from pos_compare import assert_same_rows
 
 from tillstat.plans import feed_jobs
 from tillstat.sources import feed as fd

@@ -1,11 +1,13 @@
-"""The file-replacing line table and the incrementally refreshed monthly sums."""
+"""The append-only line table and the monthly sums: growing feeds, split deliveries, and stops."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows
+from pos_compare import assert_same_rows, duck_views
+from pyspark.sql import functions as F
 
 from tillstat.plans import feed_jobs, incremental
 from tillstat.sources.tables import PosTables
@@ -19,39 +21,37 @@ FROM ({feed_jobs.INGEST_POS_FEED_SQL}) GROUP BY 1, 2, 3
 """
 
 
-@pytest.mark.parametrize("unit", ["quarter", "month"])
-def test_merge_equals_ingest_for_any_batches(spark, small_root, unit):
-    from conftest import duck_views
-
-    feed = PosTables(spark, small_root).pos_feed
-    table = incremental.LineTable(spark, tempfile.mkdtemp(prefix="merge-"))
-    got = incremental.merge_deliveries(table, feed, unit)
-    con = duck_views(small_root)
-    assert_same_rows(got, con, feed_jobs.INGEST_POS_FEED_SQL)
+def test_growing_feed_with_split_deliveries(spark, small_root):
+    tables = PosTables(spark, small_root)
+    feed, con = tables.pos_feed, duck_views(small_root)
+    table = incremental.LineTable(spark, tempfile.mkdtemp(prefix="merge-"), tables.targets())
+    monthly = incremental.MonthlyStoreSales(table, tempfile.mkdtemp(prefix="monthly-"))
+    # Half of the lines of every delivery come first, then the whole feed: as one growing feed.
+    incremental.incremental_monthly_sales(monthly, feed.where("line_no % 2 = 0"))
+    incremental.merge_deliveries(table, feed)
+    # The run stopped before it refreshed the months; the next one makes up for it.
+    assert_same_rows(incremental.incremental_monthly_sales(monthly, feed), con, MONTHLY_SQL)
+    assert_same_rows(table.read(), con, feed_jobs.INGEST_POS_FEED_SQL)
     assert_same_rows(table.quarantine(), con, feed_jobs.VALIDATE_POS_FEED_SQL)
-    # Replaying every batch changes nothing.
-    for i, (_, batch) in enumerate(incremental.arrival_batches(feed, unit)):
-        assert table.apply(batch, i) is None
+    assert table.apply(feed) is None
+
+
+@pytest.mark.parametrize("stopped_before", ["quarantine", "sums", "ledger"])
+def test_stop_between_writes(spark, small_root, stopped_before):
+    feed, con = PosTables(spark, small_root).pos_feed, duck_views(small_root)
+    path = tempfile.mkdtemp(prefix="merge-")
+    table = incremental.LineTable(spark, path)
+    late = F.col("arrived_at") >= "2003-07-01"
+    table.apply(feed.where(late))  # later deliveries first: older ones must not replace them
+    table.apply(feed.where(~late))
+    # Hide what the second batch wrote from one table on, as if it had stopped there.
+    for name in ("quarantine", "sums", "ledger")[("quarantine", "sums", "ledger").index(stopped_before):]:
+        os.rename(os.path.join(path, name, "batch_id=2"), os.path.join(path, f"{name}-hidden"))
+    table.apply(feed)
     assert_same_rows(table.read(), con, feed_jobs.INGEST_POS_FEED_SQL)
 
 
-def test_older_delivery_is_ignored(spark, small_root):
-    from conftest import duck_views
-
-    feed = PosTables(spark, small_root).pos_feed
-    table = incremental.LineTable(spark, tempfile.mkdtemp(prefix="merge-"))
-    batches = incremental.arrival_batches(feed, "quarter")
-    # Apply the batches newest first: older deliveries must not win.
-    for i, (_, batch) in enumerate(reversed(batches)):
-        table.apply(batch, i)
-    assert_same_rows(table.read(), duck_views(small_root), feed_jobs.INGEST_POS_FEED_SQL)
-
-
-def test_monthly_sums_stay_current(spark, root, duck):
-    assert_same_rows(incremental.run_incremental_monthly_store_sales(spark, root), duck, MONTHLY_SQL)
-    # A rerun replays the same deliveries and leaves the table as it was.
-    assert_same_rows(incremental.run_incremental_monthly_store_sales(spark, root), duck, MONTHLY_SQL)
-
-
-def test_registered_merge(spark, root, duck):
-    assert_same_rows(incremental.run_merge_redelivered_files(spark, root), duck, feed_jobs.INGEST_POS_FEED_SQL)
+def test_registered_jobs_repeat(spark, root, duck):
+    for _ in range(2):
+        assert_same_rows(incremental.run_merge_redelivered_files(spark, root), duck, feed_jobs.INGEST_POS_FEED_SQL)
+        assert_same_rows(incremental.run_incremental_monthly_store_sales(spark, root), duck, MONTHLY_SQL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_dir
+from pos_compare import data_dir
 
 from tillstat.plans import models
 from tillstat.sources.tables import PosTables

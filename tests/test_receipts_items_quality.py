@@ -7,7 +7,7 @@ import math
 from collections import Counter
 
 import pytest
-from conftest import assert_same_rows
+from pos_compare import assert_same_rows
 
 from tillstat.plans import baskets, items, quality, receipts
 
@@ -39,7 +39,7 @@ def _receipt_baskets(duck):
 
 
 def test_frequent_sets_match_brute_force(spark, small_root):
-    from conftest import duck_views
+    from pos_compare import duck_views
 
     con = duck_views(small_root)
     bs = _receipt_baskets(con)

@@ -6,7 +6,7 @@ import decimal
 import math
 
 import pytest
-from conftest import assert_same_rows
+from pos_compare import assert_same_rows
 
 from tillstat.plans import core, feed_jobs, reports
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck_views
+from pos_compare import assert_same_rows, duck_views
 from pyspark.sql import functions as F
 
 from tillstat.plans import feed_jobs

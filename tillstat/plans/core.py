@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstat.functions.columns import (
@@ -171,7 +171,8 @@ SELECT location, total_sales, target_sales, target_sales / NULLIF(total_sales, 0
 # ---------------------------------------------------------------- shares
 
 
-def _store_day_sums(lines: DataFrame, targets: Iterable[str], weighted: bool) -> DataFrame:
+def _store_day_sums(lines: DataFrame, targets: Iterable[str], weighted: bool,
+                    location: Column | None = None) -> DataFrame:
     """Per store, day and till weekday: target and total revenue, and with
     ``weighted`` also the price-weighted (price squared times quantity) sums."""
     is_target = in_categories(targets)
@@ -181,7 +182,7 @@ def _store_day_sums(lines: DataFrame, targets: Iterable[str], weighted: bool) ->
         pw = a * F.col("unit_price")
         aggs += [target_sum(is_target, pw).alias("target_pw"), F.sum(pw).alias("pw")]
     return (
-        lines.select(store(), "year", "month", "day", "weekday", "unit_price", "quantity", "category_name")
+        lines.select(store() if location is None else location, "year", "month", "day", "weekday", "unit_price", "quantity", "category_name")
         .withColumn("sale_date", calendar_date())
         .where(F.col("sale_date").isNotNull())
         .groupBy("location", "sale_date", "weekday")
@@ -189,14 +190,15 @@ def _store_day_sums(lines: DataFrame, targets: Iterable[str], weighted: bool) ->
     )
 
 
-def daily_and_weekday_share(lines: DataFrame, targets: Iterable[str]) -> DataFrame:
+def daily_and_weekday_share(lines: DataFrame, targets: Iterable[str], location: Column | None = None) -> DataFrame:
     """Target share of revenue per store and day, beside the store's share over
     all days with the same till weekday (sums divided, not a mean of ratios).
+    ``location`` replaces the store name without its byte-order mark.
 
     Plan: one scan, a partial/final aggregate to store-days, then one window
     partitioned by (store, weekday) over those few rows.
     """
-    days = _store_day_sums(lines, targets, weighted=False)
+    days = _store_day_sums(lines, targets, False, location)
     return attach_group_share(days, ["location", "weekday"], "target_amount", "amount", "weekday_share").select(
         "location", "sale_date", "weekday",
         ratio("target_amount", "amount").alias("daily_share"), "weekday_share",

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from tillstat.functions.columns import amount, calendar_date, in_categories, is_holiday, strip_bom
 from tillstat.functions.lookups import with_site_type
 from tillstat.schema import POS_COLUMNS, POS_FIELDS, TEXT_COLUMNS
-from tillstat.session import work_path
+from tillstat.session import output_path, work_root
 from tillstat.sources import feed as fd
-from tillstat.sources.sinks import write_table
+from tillstat.sources.sinks import read_text_folders, write_table, write_text_folders
 from tillstat.sources.tables import PosTables
 
 QUARANTINE_SCHEMA = "file_name string, delivery_id bigint, line_no bigint, line string, reason string"
@@ -38,6 +38,17 @@ def write_quarantine(bad: DataFrame, path: str) -> DataFrame:
     return bad.sparkSession.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
+def validated_rows(feed: DataFrame, quarantine: str) -> DataFrame:
+    """The typed current good lines, after the rejected ones are written to ``quarantine``.
+
+    Lines are checked once; the result is kept in the checkpoint folder for both uses.
+    """
+    work_root(feed.sparkSession)
+    classified = fd.classify(fd.current_lines(feed)).checkpoint()
+    write_quarantine(fd.bad_lines(classified), quarantine)
+    return fd.parse_good_lines(classified)
+
+
 def validate_pos_feed(spark: SparkSession, feed: DataFrame, quarantine: str) -> DataFrame:
     """Bad lines of the current deliveries, written to ``quarantine``."""
     return write_quarantine(fd.validate_feed(feed), quarantine)
@@ -45,7 +56,7 @@ def validate_pos_feed(spark: SparkSession, feed: DataFrame, quarantine: str) ->
 
 def run_validate_pos_feed(spark: SparkSession, root: str) -> DataFrame:
     feed = PosTables(spark, root).pos_feed
-    return validate_pos_feed(spark, feed, work_path(spark, "quarantine", "validate_pos_feed"))
+    return validate_pos_feed(spark, feed, output_path(spark, root, "quarantine", "validate_pos_feed"))
 
 
 # ---------------------------------------------------------------- ingest
@@ -55,8 +66,8 @@ def ingest_pos_feed(spark: SparkSession, feed: DataFrame, table: str, quarantine
     """Validate (quarantining rejected lines), then write the current good
     lines as a typed Parquet table partitioned by year and month, replacing
     the previous table.  Returns the table as read back."""
-    write_quarantine(fd.validate_feed(feed), quarantine)
-    write_table(fd.ingest_rows(feed), table, partition_by=["year", "month"])
+    rows = validated_rows(feed, quarantine)
+    write_table(rows.hint("rebalance", "year", "month"), table, partition_by=["year", "month"])
     return read_ingested(spark, table)
 
 
@@ -66,8 +77,8 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 def run_ingest_pos_feed(spark: SparkSession, root: str) -> DataFrame:
     feed = PosTables(spark, root).pos_feed
-    return ingest_pos_feed(spark, feed, work_path(spark, "tables", "receipt_lines_ingested"),
-                           work_path(spark, "quarantine", "ingest_pos_feed"))
+    return ingest_pos_feed(spark, feed, output_path(spark, root, "tables", "receipt_lines_ingested"),
+                           output_path(spark, root, "quarantine", "ingest_pos_feed"))
 
 
 # ---------------------------------------------------------------- per-file quality
@@ -207,14 +218,13 @@ def export_pos_csv(spark: SparkSession, lines: DataFrame, out: str, rejects: str
     unwritable rows to ``rejects``; returns (folder, line) as read back."""
     written, rejected = csv_lines(lines)
     write_table(rejected, rejects)
-    written.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("folder").text(out)
-    return spark.read.schema("value string, folder string").text(out).select(
-        "folder", F.col("value").alias("line"))
+    write_text_folders(written.hint("rebalance", "folder"), out)
+    return read_text_folders(spark, out)
 
 
 def run_export_pos_csv(spark: SparkSession, root: str) -> DataFrame:
     return export_pos_csv(spark, PosTables(spark, root).receipt_lines,
-                          work_path(spark, "export", "pos_csv"), work_path(spark, "export", "pos_csv_rejects"))
+                          output_path(spark, root, "export", "pos_csv"), output_path(spark, root, "export", "pos_csv_rejects"))
 
 
 def scan_pos_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -222,14 +232,14 @@ def scan_pos_csv(spark: SparkSession, path: str) -> DataFrame:
     into typed receipt lines; lines that fail validation are left out.  A
     byte-order mark at the start of any line is removed, so files joined
     end to end read the same as separate files."""
-    raw = spark.read.text(path).select(strip_bom("value").alias("line"))
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(strip_bom("value").alias("line"))
     classified = fd.classify_text(raw, F.col("line"))
     return classified.where(F.col("reason").isNull()).select(*fd.typed_fields(F.col("fields")))
 
 
 def validate_pos_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of POS text files that fails validation, with the reason."""
-    raw = spark.read.text(path).select(strip_bom("value").alias("line"))
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(strip_bom("value").alias("line"))
     return fd.classify_text(raw, F.col("line")).where(F.col("reason").isNotNull()).select("line", "reason")
 
 
@@ -257,7 +267,7 @@ def curate_receipt_lines(spark: SparkSession, lines: DataFrame, stores: DataFram
     """Write the curated lines as Parquet partitioned by sale month (yyyy-MM),
     replacing the previous table; returns the table as read back."""
     curated = curated_lines(lines, stores, targets).withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
-    write_table(curated, table, partition_by=["sale_month"])
+    write_table(curated.hint("rebalance", "sale_month"), table, partition_by=["sale_month"])
     schema = curated.schema
     return spark.read.schema(schema).parquet(table).select(*CURATED_COLUMNS)
 
@@ -265,7 +275,7 @@ def curate_receipt_lines(spark: SparkSession, lines: DataFrame, stores: DataFram
 def run_curate_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
     t = PosTables(spark, root)
     return curate_receipt_lines(spark, t.receipt_lines, t.stores, t.targets(),
-                                work_path(spark, "tables", "receipt_lines_curated"))
+                                output_path(spark, root, "tables", "receipt_lines_curated"))
 
 
 # ---------------------------------------------------------------- the same jobs as DuckDB SQL
@@ -280,7 +290,8 @@ def _f(name: str) -> str:
 
 
 def _int_ok(name: str) -> str:
-    return f"(regexp_full_match({_f(name)}, '[+-]?[0-9]+') AND TRY_CAST({_f(name)} AS {_INT_SQL[name]}) IS NOT NULL)"
+    fits = "" if name in ("year", "month", "day", "weekday") else f" AND TRY_CAST({_f(name)} AS {_INT_SQL[name]}) IS NOT NULL"
+    return f"(regexp_full_match({_f(name)}, '[+-]?[0-9]+'){fits})"
 
 
 _INTS_OK_SQL = " AND ".join(
@@ -300,7 +311,7 @@ SELECT *, CASE
     WHEN len(f) <> 20 THEN 'field_count'
     WHEN {_f('category_name')} = '' THEN 'empty_category'
     WHEN NOT ({_INTS_OK_SQL}) THEN 'not_integer'
-    WHEN NOT (TRY_CAST({_f('weekday')} AS INTEGER) BETWEEN 1 AND 7) THEN 'bad_weekday'
+    WHEN NOT coalesce(TRY_CAST({_f('weekday')} AS INTEGER) BETWEEN 1 AND 7, false) THEN 'bad_weekday'
     WHEN {_DATE_OF_FIELDS_SQL} IS NULL THEN 'bad_date' END AS reason
 FROM (SELECT p.*, string_split(CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2)
                                     ELSE line END, ',') AS f

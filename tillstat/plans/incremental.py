@@ -1,34 +1,26 @@
-"""Keeping tables current as feed deliveries arrive.
-
-``LineTable`` is the typed receipt-line table maintained by file: applying a
-delivery replaces every row of its file name, and a delivery older than the
-one already held for its file is ignored.  Layout under one folder:
-
-* ``rows/``       - Parquet partitioned by (file_month, file_bucket): the
-                    month in the file name and a hash bucket of the file name.
-                    A batch rewrites only the partitions its files fall in -
-                    their other files' rows plus the new delivery's good rows
-                    (dynamic partition overwrite) - so partitions stay few and
-                    large whatever the number of files
-* ``ledger/``     - append-only record of applied deliveries, one folder per batch
-* ``quarantine/`` - rejected lines, one partition per delivery
-* ``changes/``    - signed change rows per batch (+1 new row, -1 replaced row),
-                    the input of running aggregates
-
-The ledger is the commit point.  Every write before it replaces a folder
-determined by the batch or the delivery, so replaying a batch - after a
-crash or on purpose - rewrites the same content, and once the ledger holds
-a delivery a replay skips it.  Readers see, per file, only the rows of the
-delivery the ledger names, so a redelivery without good lines hides the old
-rows of its file.
-
-``MonthlyStoreSales`` keeps per-store monthly sums current by recomputing
-only the (year, month) partitions that a batch's new and replaced lines
-touch.
+"""Tables kept current as feed deliveries arrive.
+
+``LineTable`` only appends: applying a batch of feed lines adds the lines it
+does not hold yet as one new folder in each of
+
+* ``rows/``       - the good lines, typed
+* ``quarantine/`` - the rejected lines with their reason
+* ``sums/``       - per delivery, store and day: lines, revenue, target revenue, stored total
+* ``ledger/``     - per delivery: its file, when it arrived, and its lines in this batch
+
+The ledger is written last and is the commit point: a batch that stopped
+before it leaves folders that nobody reads and that the next batch replaces.
+Batches are numbered after the last one in the ledger, so no number is used
+twice.  A delivery may arrive in parts, and a batch may be applied again or
+overlap earlier ones: lines are told apart by delivery and line number.
+
+Readers see, per file, the lines of its latest delivery.  Sums over current
+lines are sums over the few rows of ``sums/`` that belong to such deliveries.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Iterable
 
@@ -37,283 +29,179 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstat.functions.columns import amount, in_categories
-from tillstat.operators.bounded import collect_bounded, small_side
 from tillstat.plans.feed_jobs import INGEST_SCHEMA, QUARANTINE_SCHEMA
+from tillstat.session import work_path
 from tillstat.sources import feed as fd
 from tillstat.sources.sinks import overwrite_partitions
+from tillstat.sources.tables import PosTables
 
-LEDGER_SCHEMA = "file_name string, delivery_id bigint, arrived_at timestamp, batch_id bigint"
-ROW_SCHEMA = T.StructType(list(INGEST_SCHEMA.fields) + [T.StructField("delivery_id", T.LongType())])
-STORED_ROW_SCHEMA = T.StructType(list(ROW_SCHEMA.fields) + [T.StructField("file_month", T.StringType()),
-                                                            T.StructField("file_bucket", T.IntegerType())])
-CHANGE_SCHEMA = T.StructType(list(ROW_SCHEMA.fields) + [T.StructField("sign", T.IntegerType()),
-                                                        T.StructField("batch_id", T.LongType())])
-PARTITIONS = ["file_month", "file_bucket"]
+ROW_SCHEMA = T.StructType([*INGEST_SCHEMA.fields, T.StructField("delivery_id", T.LongType())])
+LEDGER_SCHEMA = "file_name string, delivery_id bigint, arrived_at timestamp, lines bigint"
+MEASURES = ["lines", "amount", "target_amount", "stored_total"]
+SUMS_SCHEMA = ("delivery_id bigint, location string, year int, month int, sale_date date, "
+               + ", ".join(f"{m} bigint" for m in MEASURES))
 
 
-def file_partition(df: DataFrame, buckets: int) -> DataFrame:
-    """Add the storage partition of each row's file."""
-    return df.withColumn("file_month", F.substring("file_name", 1, 7)).withColumn(
-        "file_bucket", F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int"))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def read_batches(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The folders ``batch_id=N`` below ``path`` as one table; empty before the first."""
+    schema = spark.createDataFrame([], schema).schema
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 class LineTable:
-    """The typed line table kept current by file, with its delivery ledger."""
+    """The typed line table with its ledger; ``targets`` are the categories of the target sums."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, targets: Iterable[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-        self.rows_path = posixpath.join(self.path, "rows")
-        self.ledger_path = posixpath.join(self.path, "ledger")
-        self.quarantine_path = posixpath.join(self.path, "quarantine")
-        self.changes_path = posixpath.join(self.path, "changes")
+        self.targets = list(targets)
 
-    # -- reading
+    def _table(self, name: str, schema: str | T.StructType) -> DataFrame:
+        return read_batches(self.spark, posixpath.join(self.path, name), schema)
 
     def ledger(self) -> DataFrame:
-        if not _exists(self.spark, self.ledger_path):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-
-    def held(self) -> DataFrame:
-        """The delivery each file currently holds: (file_name, delivery_id, arrived_at)."""
-        return (
-            self.ledger().groupBy("file_name")
-            .agg(F.max(F.struct("arrived_at", "delivery_id")).alias("_k"))
-            .select("file_name", F.col("_k.delivery_id").alias("delivery_id"),
-                    F.col("_k.arrived_at").alias("arrived_at"))
-        )
-
-    def stored_rows(self) -> DataFrame:
-        if not _exists(self.spark, self.rows_path):
-            return self.spark.createDataFrame([], STORED_ROW_SCHEMA)
-        return self.spark.read.schema(STORED_ROW_SCHEMA).parquet(self.rows_path)
-
-    def raw_rows(self) -> DataFrame:
-        return self.stored_rows().select(*ROW_SCHEMA.fieldNames())
+        return self._table("ledger", LEDGER_SCHEMA)
+
+    def _current(self, table: DataFrame) -> DataFrame:
+        """Committed rows of the latest delivery of each file."""
+        latest = self.ledger().groupBy("file_name").agg(F.max(F.struct("arrived_at", "delivery_id")).alias("k"))
+        held = self.ledger().join(latest.select("k.delivery_id"), "delivery_id", "left_semi")
+        return table.join(held.select("delivery_id", "batch_id"), ["delivery_id", "batch_id"], "left_semi")
 
     def read(self) -> DataFrame:
-        """Current rows: those of the delivery each file holds."""
-        keep = self.held().select("file_name", "delivery_id")
-        return self.raw_rows().join(keep, ["file_name", "delivery_id"], "left_semi").select(*fd.INGEST_COLUMNS)
+        return self._current(self._table("rows", ROW_SCHEMA)).select(*fd.INGEST_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Rejected lines of the deliveries currently held."""
-        if not _exists(self.spark, self.quarantine_path):
-            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        q = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
-        return q.join(self.held().select("delivery_id"), "delivery_id", "left_semi").select(
+        return self._current(self._table("quarantine", QUARANTINE_SCHEMA)).select(
             "file_name", "delivery_id", "line_no", "line", "reason")
 
-    def changes(self) -> DataFrame:
-        if not _exists(self.spark, self.changes_path):
-            return self.spark.createDataFrame([], CHANGE_SCHEMA)
-        return self.spark.read.schema(CHANGE_SCHEMA).parquet(self.changes_path)
-
-    # -- applying deliveries
-
-    def fresh_deliveries(self, batch: DataFrame) -> DataFrame:
-        """Per file, the latest delivery of the batch if it is newer than the one held."""
-        latest = fd.current_deliveries(batch)
-        held = self.held().select("file_name", F.col("delivery_id").alias("_hd"), F.col("arrived_at").alias("_ha"))
-        newer = F.col("_hd").isNull() | (F.struct("arrived_at", "delivery_id") > F.struct("_ha", "_hd"))
-        return latest.join(held, "file_name", "left").where(newer).select(
-            "file_name", "delivery_id", "arrived_at", F.col("_hd").alias("replaced_delivery_id"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Apply one batch of feed rows; returns the applied deliveries (with the
-        delivery each replaced), or None when the batch holds nothing new."""
-        fresh = fd_checkpoint(file_partition(self.fresh_deliveries(batch), self.buckets))
-        if fresh.isEmpty():
-            return None
-        ids = fresh.select("delivery_id")
-        classified = fd_checkpoint(fd.classify(batch.join(ids, "delivery_id", "left_semi")))
-        good = file_partition(fd.parse_good_lines(classified, keep=["delivery_id"]), self.buckets)
-        # The partitions this batch rewrites, as literal lists for partition pruning.
-        parts = collect_bounded(fresh.select(*PARTITIONS).distinct(), 1_000_000, "touched partitions")
-        months = sorted({r["file_month"] for r in parts})
-        bucket_ids = sorted({r["file_bucket"] for r in parts})
-        stored = (
-            self.stored_rows().where(F.col("file_month").isin(months) & F.col("file_bucket").isin(bucket_ids))
-            .join(fresh.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi")
-        )
-        fresh_files = fresh.select("file_name")
-        # Only the rows of the delivery each file held count as replaced;
-        # older rows still stored for a file are already out of the sums.
-        replaced = stored.join(
-            fresh.select("file_name", F.col("replaced_delivery_id").alias("delivery_id")),
-            ["file_name", "delivery_id"], "left_semi")
-        kept = stored.join(fresh_files, "file_name", "left_anti")
-        # Changes first: they read the rows about to be replaced.  A replay
-        # of a batch whose changes were already written keeps them, since the
-        # replaced rows may be gone by then.
-        changes_dir = posixpath.join(self.changes_path, f"batch_id={batch_id}")
-        if not _exists(self.spark, posixpath.join(changes_dir, "_SUCCESS")):
-            changes = good.select(*ROW_SCHEMA.fieldNames()).withColumn("sign", F.lit(1)).unionByName(
-                replaced.select(*ROW_SCHEMA.fieldNames()).withColumn("sign", F.lit(-1)))
-            changes.write.mode("overwrite").parquet(changes_dir)
-        # The new content of the touched partitions is materialised before
-        # those partitions are overwritten, since it is read from them.
-        content = fd_checkpoint(kept.unionByName(good.select(*STORED_ROW_SCHEMA.fieldNames())))
-        overwrite_partitions(content, self.rows_path, PARTITIONS)
-        overwrite_partitions(fd.bad_lines(classified), self.quarantine_path, ["delivery_id"])
-        fresh.select("file_name", "delivery_id", "arrived_at").write.mode("overwrite").parquet(
-            posixpath.join(self.ledger_path, f"batch_id={batch_id}"))
-        return fresh
-
-
-def fd_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
-    return df.checkpoint(eager=True)
-
-
-def arrival_batches(feed: DataFrame, unit: str = "quarter") -> list[tuple[object, DataFrame]]:
-    """Split a feed into batches by the ``unit`` ('month' or 'quarter') of
-    arrival, in arrival order.  Only the batch keys come to the driver."""
-    key = F.date_trunc(unit, "arrived_at")
-    keys = [r[0] for r in collect_bounded(feed.select(key.alias("k")).distinct().orderBy("k"), 100_000,
-                                          "arrival batches")]
-    return [(k, feed.where(key == F.lit(k))) for k in keys]
-
-
-def has_news(table: LineTable, feed: DataFrame) -> bool:
-    """Whether any file's latest delivery in ``feed`` is newer than the one held.
-    If not, no batch of the feed can change the table."""
-    return not table.fresh_deliveries(feed).isEmpty()
-
-
-def merge_deliveries(table: LineTable, feed: DataFrame, unit: str = "quarter") -> DataFrame:
-    """Apply a whole feed in arrival-ordered batches; returns the current rows."""
-    if has_news(table, feed):
-        for i, (_, batch) in enumerate(arrival_batches(feed, unit)):
-            table.apply(batch, i)
+    def sums(self, *keys: str) -> DataFrame:
+        """Sums of the current lines by ``keys`` out of location, year, month and sale_date."""
+        return self._current(self._table("sums", SUMS_SCHEMA)).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        known = self.ledger().select("delivery_id").distinct()
+        stored = [self._table(name, schema).join(self.ledger(), ["delivery_id", "batch_id"], "left_semi").select("delivery_id", "line_no")
+                  for name, schema in (("rows", ROW_SCHEMA), ("quarantine", QUARANTINE_SCHEMA))]
+        repeated = batch.select("delivery_id").distinct().join(known, "delivery_id", "left_semi")
+        # Only the stored lines of deliveries that this batch brings again are looked at.
+        held = stored[0].union(stored[1]).join(repeated, "delivery_id", "left_semi")
+        return batch.join(held, ["delivery_id", "line_no"], "left_anti")
+
+    def apply(self, batch: DataFrame) -> int | None:
+        """Add the lines of ``batch`` that are new; returns the batch's number, or None without any."""
+        lines = fd.classify(self._unseen(batch)).persist()
+        try:
+            if lines.isEmpty():
+                return None
+            number = (self.ledger().agg(F.max("batch_id")).first()[0] or 0) + 1
+            folder = lambda name: posixpath.join(self.path, name, f"batch_id={number}")
+            fd.parse_good_lines(lines, keep=["delivery_id"]).write.mode("overwrite").parquet(folder("rows"))
+            fd.bad_lines(lines).write.mode("overwrite").parquet(folder("quarantine"))
+            good = self.spark.read.schema(ROW_SCHEMA).parquet(folder("rows"))
+            target = F.when(in_categories(self.targets), amount()).otherwise(0) if self.targets else F.lit(0).cast("long")
+            good.groupBy("delivery_id", "location", "year", "month", "sale_date").agg(
+                F.count(F.lit(1)).alias("lines"), F.sum(amount()).alias("amount"), F.sum(target).alias("target_amount"),
+                F.sum("total_price").alias("stored_total")).write.mode("overwrite").parquet(folder("sums"))
+            fd.deliveries(lines).select("file_name", "delivery_id", "arrived_at", "lines").write.mode(
+                "overwrite").parquet(folder("ledger"))
+            return number
+        finally:
+            lines.unpersist()
+
+
+def merge_deliveries(table: LineTable, feed: DataFrame) -> DataFrame:
+    """Apply what a whole feed has beyond the table's ledger; returns the current rows."""
+    known = table.ledger().groupBy("delivery_id").agg(F.sum("lines").alias("held"))
+    news = fd.deliveries(feed).join(known, "delivery_id", "left").where("held IS NULL OR held < lines")
+    table.apply(feed.join(news.select("delivery_id"), "delivery_id", "left_semi"))
     return table.read()
 
 
 # ---------------------------------------------------------------- monthly sums
 
 
-MONTHLY_SCHEMA = ("location string, lines bigint, amount bigint, target_amount bigint, stored_total bigint, "
-                  "year int, month int")
-
-
 class MonthlyStoreSales:
-    """Per (location, year, month): lines, revenue, target revenue and stored
-    totals of a ``LineTable``, partitioned by (year, month)."""
+    """Per (location, year, month) the sums of a ``LineTable``, stored by year and month.
 
-    def __init__(self, spark: SparkSession, path: str, targets: Iterable[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.targets = list(targets)
+    ``refreshed/`` records up to which batch the months are current, so
+    months left over by a run that stopped are made good by the next.
+    """
+
+    def __init__(self, table: LineTable, path: str):
+        self.table = table
+        self.spark = table.spark
+        self.months_path = posixpath.join(path, "months")
+        self.refreshed_path = posixpath.join(path, "refreshed")
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], MONTHLY_SCHEMA).select(
-                "location", "year", "month", "lines", "amount", "target_amount", "stored_total")
-        return (
-            self.spark.read.schema(MONTHLY_SCHEMA).parquet(self.path)
-            .where(F.col("lines") > 0)
-            .select("location", "year", "month", "lines", "amount", "target_amount", "stored_total")
-        )
-
-    def sums(self, rows: DataFrame) -> DataFrame:
-        a = amount()
-        return rows.groupBy("location", "year", "month").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum(a).alias("amount"),
-            F.sum(F.when(in_categories(self.targets), a).otherwise(0)).alias("target_amount"),
-            F.sum("total_price").alias("stored_total"))
-
-    def refresh(self, table: LineTable, batch_id: int) -> None:
-        """Recompute the months touched by a batch's changes from the current rows.
-
-        Touched (location, year, month) keys that no longer have rows are
-        written as zero-line rows so that their partition is replaced too;
-        readers skip them.
-        """
-        touched = table.changes().where(F.col("batch_id") == batch_id).select(
-            "location", "year", "month").distinct()
-        months = collect_bounded(touched.select("year", "month").distinct(), 100_000, "touched months")
-        if not months:
+        schema = "location string, " + ", ".join(f"{m} bigint" for m in MEASURES) + ", year int, month int"
+        if not path_exists(self.spark, self.months_path):
+            rows = self.spark.createDataFrame([], schema)
+        else:
+            rows = self.spark.read.schema(schema).parquet(self.months_path)
+        return rows.where("lines > 0").select("location", "year", "month", *MEASURES)
+
+    def refresh(self) -> None:
+        """Recompute the months in which a delivery since the last refresh, or one that it replaces, has lines."""
+        done = read_batches(self.spark, self.refreshed_path, "months bigint").agg(F.max("batch_id")).first()[0] or 0
+        ledger = self.table.ledger()
+        last = ledger.agg(F.max("batch_id")).first()[0] or 0
+        if last <= done:
             return
-        years = sorted({r["year"] for r in months})
-        month_keys = small_side(touched.select("year", "month").distinct())
-        current = (
-            table.read().where(F.col("year").isin(years))
-            .join(month_keys, ["year", "month"], "left_semi")
-        )
-        fresh = self.sums(current)
-        gone = touched.join(fresh.select("location", "year", "month"), ["location", "year", "month"], "left_anti") \
-            .select("location", "year", "month", *[F.lit(0).cast("long").alias(c) for c in
-                                                    ("lines", "amount", "target_amount", "stored_total")])
-        out = fresh.unionByName(gone).select("location", "lines", "amount", "target_amount", "stored_total",
-                                             "year", "month")
-        overwrite_partitions(out, self.path, ["year", "month"])
-
-
-def incremental_monthly_sales(table: LineTable, monthly: MonthlyStoreSales, feed: DataFrame,
-                              unit: str = "quarter") -> DataFrame:
-    """Apply a feed batch by batch, refreshing the touched months after each."""
-    if not has_news(table, feed):
-        return monthly.read()
-    for i, (_, batch) in enumerate(arrival_batches(feed, unit)):
-        if table.apply(batch, i) is not None:
-            monthly.refresh(table, i)
+        files = ledger.where(F.col("batch_id") > done).select("file_name").distinct()
+        touched = ledger.join(files, "file_name", "left_semi").select("delivery_id").distinct()
+        sums = self.table._table("sums", SUMS_SCHEMA)
+        keys = sums.join(touched, "delivery_id", "left_semi").select("location", "year", "month").distinct()
+        months = keys.select("year", "month").distinct()
+        # A store-month that lost its lines stays as a row of zeros, so that its month is overwritten as well.
+        fresh = self.table.sums("location", "year", "month").join(months, ["year", "month"], "left_semi")
+        gone = keys.join(fresh, ["location", "year", "month"], "left_anti").select(
+            "year", "month", "location", *[F.lit(0).cast("long").alias(m) for m in MEASURES])
+        out = fresh.unionByName(gone).select("location", *MEASURES, "year", "month")
+        overwrite_partitions(out.repartition("year", "month"), self.months_path, ["year", "month"])
+        months.agg(F.count(F.lit(1)).alias("months")).write.mode("overwrite").parquet(
+            posixpath.join(self.refreshed_path, f"batch_id={last}"))
+
+
+def incremental_monthly_sales(monthly: MonthlyStoreSales, feed: DataFrame) -> DataFrame:
+    """Apply what is new in a feed and recompute the months it touches."""
+    merge_deliveries(monthly.table, feed)
+    monthly.refresh()
     return monthly.read()
 
 
 # ---------------------------------------------------------------- jobs
 
-
 # Version of the on-disk layout of job state; a new layout starts from new folders.
-STATE_LAYOUT = "v2"
-
-
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file or folder, '' if it does not exist."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return ""
-    status = fs.getFileStatus(jpath)
-    return f"{fs.getContentSummary(jpath).getLength()}:{status.getModificationTime()}"
+STATE_LAYOUT = "v3"
 
 
 def state_path(spark: SparkSession, job: str, root: str) -> str:
-    """A state folder of one job for one input folder, below the work folder.
+    """The state folder of one job for one feed, below the work folder.
 
-    The key includes the feed table's size and modification time, so state
-    built from other data at the same path is never reused.
+    A feed is known by its folder and its first delivery, which stay the same while it grows.
     """
-    import hashlib
-
-    from tillstat.session import work_path
-    from tillstat.sources.tables import table_path
-
-    key = root + "|" + _fingerprint(spark, table_path(root, "pos_feed"))
-    return work_path(spark, "state", STATE_LAYOUT, job, hashlib.sha1(key.encode()).hexdigest()[:16])
+    first = PosTables(spark, root).pos_feed.agg(F.min(F.struct("arrived_at", "delivery_id", "file_name")).cast("string")).first()[0]
+    key = hashlib.sha256(f"{root}|{first}".encode()).hexdigest()[:16]
+    return work_path(spark, "state", STATE_LAYOUT, job, key)
 
 
 def run_merge_redelivered_files(spark: SparkSession, root: str) -> DataFrame:
-    from tillstat.sources.tables import PosTables
-
     table = LineTable(spark, state_path(spark, "merge_redelivered_files", root))
     return merge_deliveries(table, PosTables(spark, root).pos_feed)
 
 
 def run_incremental_monthly_store_sales(spark: SparkSession, root: str) -> DataFrame:
-    from tillstat.sources.tables import PosTables
-
     t = PosTables(spark, root)
     base = state_path(spark, "incremental_monthly_store_sales", root)
-    table = LineTable(spark, posixpath.join(base, "lines"))
-    monthly = MonthlyStoreSales(spark, posixpath.join(base, "monthly"), t.targets())
-    return incremental_monthly_sales(table, monthly, t.pos_feed)
+    table = LineTable(spark, posixpath.join(base, "lines"), t.targets())
+    return incremental_monthly_sales(MonthlyStoreSales(table, posixpath.join(base, "monthly")), t.pos_feed)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstat.functions.columns import amount, calendar_date, store
-from tillstat.operators.bounded import small_side
 from tillstat.operators.windows import rank_within
 from tillstat.plans.sql_parts import LINES_SQL
 from tillstat.sources.tables import PosTables
@@ -25,7 +24,7 @@ def item_price_history(lines: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"),
              F.count(F.lit(1)).alias("lines"), F.countDistinct("location").alias("stores"))
     )
-    master = small_side(products.select("jan_code", "list_price"))
+    master = products.select("jan_code", "list_price")
     return per_price.join(master, "jan_code", "left").withColumn(
         "at_list", F.col("unit_price") == F.col("list_price"))
 
@@ -49,7 +48,7 @@ def item_first_last_seen(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.min(calendar_date()).alias("first_date"), F.max(calendar_date()).alias("last_date"),
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
         F.countDistinct(store()).alias("stores"))
-    known = small_side(products.select("jan_code", F.lit(True).alias("in_master")).distinct())
+    known = products.select("jan_code", F.lit(True).alias("in_master")).distinct()
     return per_code.join(known, "jan_code", "left").withColumn(
         "in_master", F.coalesce(F.col("in_master"), F.lit(False)))
 
@@ -74,9 +73,9 @@ def product_master_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
     not lines."""
     variants = lines.groupBy("jan_code", "item_name", "category_name", "maker").agg(
         F.count(F.lit(1)).alias("n"))
-    master = small_side(products.select(
+    master = products.select(
         "jan_code", F.col("item_name").alias("m_name"), F.col("category_name").alias("m_cat"),
-        F.col("maker").alias("m_maker"), F.lit(True).alias("known")))
+        F.col("maker").alias("m_maker"), F.lit(True).alias("known"))
     j = variants.join(master, "jan_code", "left")
 
     def diff(a: str, b: str):

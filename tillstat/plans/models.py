@@ -31,22 +31,24 @@ from tillstat.sources.tables import PosTables
 
 
 def seasonal_forecast(daily: DataFrame, as_of: dt.date | None = None, horizon: int = 28,
-                      level_days: int = 28) -> DataFrame:
+                      level_days: int = 28, holidays: DataFrame | None = None) -> DataFrame:
     """Forecast each store's daily target revenue for ``horizon`` days after
-    ``as_of`` (default: the store's last day with sales).
+    ``as_of`` (default: the last day on which any store had sales).
 
     forecast = level x weekday index x holiday factor.  Rates are per calendar
     day, a day without lines counting as zero: the level is the store's target
     revenue over its last ``level_days`` days divided by that many days; the
     weekday index is its revenue per occurrence of the weekday over its whole
-    history, divided by its revenue per day; the holiday factor is the
-    chain-wide ratio of mean holiday to mean other store-days.  Future
-    Sundays are taken as holidays; returns never push a forecast below 0.  ``daily`` has location, sale_date,
+    history, divided by its revenue per day.  Sundays are holidays as well, so
+    their index holds the effect of both; the holiday factor, the chain-wide
+    ratio of mean holiday to mean other store-days from Monday to Saturday, is
+    for listed holidays on those days (``holidays``, with holiday_date).
+    Returns never push a forecast below 0.  ``daily`` has location, sale_date,
     weekday, is_holiday and target_amount.
     """
     hist = daily if as_of is None else daily.where(F.col("sale_date") <= F.lit(as_of))
     store_w = Window.partitionBy("location")
-    end = F.max("sale_date").over(store_w) if as_of is None else F.lit(as_of)
+    end = hist.agg(F.max("sale_date")).scalar() if as_of is None else F.lit(as_of)
     hist = hist.withColumn("_end", end).withColumn("_first", F.min("sale_date").over(store_w))
     per_store = hist.groupBy("location", "_end", "_first").agg(
         F.sum("target_amount").alias("_total"),
@@ -60,18 +62,24 @@ def seasonal_forecast(daily: DataFrame, as_of: dt.date | None = None, horizon: i
         (F.col("_span") / F.lit(7.0)).alias("_weeks"),
     )
     per_weekday = hist.groupBy("location", "weekday").agg(F.sum("target_amount").alias("_wsum"))
-    hol = hist.agg(ratio(F.avg(F.when(F.col("is_holiday"), F.col("target_amount"))),
+    hol = hist.where("weekday < 7").agg(ratio(F.avg(F.when(F.col("is_holiday"), F.col("target_amount"))),
                          F.avg(F.when(~F.col("is_holiday"), F.col("target_amount")))).alias("f")).scalar()
     future = per_store.select(
         "location", "_per_day", "_level", "_weeks",
         F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon))).alias("forecast_date"))
-    future = future.withColumn("weekday", (F.weekday("forecast_date") + 1).cast("int")).withColumn(
-        "is_holiday", F.col("weekday") == 7)
+    future = future.withColumn("weekday", (F.weekday("forecast_date") + 1).cast("int"))
+    if holidays is not None:
+        listed = holidays.select(F.col("holiday_date").alias("forecast_date"), F.lit(True).alias("_listed")).distinct()
+        future = future.join(listed, "forecast_date", "left")
+    else:
+        future = future.withColumn("_listed", F.lit(False))
+    future = future.withColumn("_listed", F.coalesce("_listed", F.lit(False)) & (F.col("weekday") < 7))
+    future = future.withColumn("is_holiday", F.col("_listed") | (F.col("weekday") == 7))
     weekday_rate = F.col("_wsum") / F.greatest(F.col("_weeks"), F.lit(1.0))
     return (
         future.join(per_weekday, ["location", "weekday"], "left")
         .withColumn("weekday_index", F.coalesce(ratio(weekday_rate, "_per_day"), F.lit(1.0)))
-        .withColumn("holiday_factor", F.when(F.col("is_holiday"), F.coalesce(hol, F.lit(1.0))).otherwise(F.lit(1.0)))
+        .withColumn("holiday_factor", F.when(F.col("_listed"), F.coalesce(hol, F.lit(1.0))).otherwise(F.lit(1.0)))
         .select("location", "forecast_date", "weekday", "is_holiday",
                 F.greatest(F.col("_level") * F.col("weekday_index") * F.col("holiday_factor"),
                            F.lit(0.0)).alias("forecast"),
@@ -90,13 +98,14 @@ def daily_target_history(lines: DataFrame, targets: Iterable[str]) -> DataFrame:
     return flags.join(daily_target_sales(lines, targets), ["location", "sale_date"])
 
 
-def forecast_daily_target_sales(lines: DataFrame, targets: Iterable[str], horizon: int = 28) -> DataFrame:
-    return seasonal_forecast(daily_target_history(lines, targets), horizon=horizon)
+def forecast_daily_target_sales(lines: DataFrame, targets: Iterable[str], horizon: int = 28,
+                                holidays: DataFrame | None = None) -> DataFrame:
+    return seasonal_forecast(daily_target_history(lines, targets), horizon=horizon, holidays=holidays)
 
 
 def run_forecast_daily_target_sales(spark: SparkSession, root: str) -> DataFrame:
     t = PosTables(spark, root)
-    return forecast_daily_target_sales(t.receipt_lines, t.targets())
+    return forecast_daily_target_sales(t.receipt_lines, t.targets(), holidays=t.table("holidays"))
 
 
 def backtest(daily: DataFrame, as_of: dt.date, horizon: int = 28) -> dict[str, float]:
@@ -240,7 +249,7 @@ def store_clusters_by_weekday_profile(lines: DataFrame, stores: DataFrame, targe
     days = F.array(*[F.struct(F.col(f"wd{d}").alias("s"), F.lit(d).alias("d")) for d in range(1, 8)])
     return out.select("location", "site_type", F.col("segment").cast("int").alias("segment"), "amount",
                       "target_share", F.array_max(hours)["h"].alias("peak_hour"),
-                      F.array_max(days)["d"].alias("peak_weekday"), *feats)
+                      F.array_max(days)["d"].alias("peak_weekday"), *feats[:-1])
 
 
 def run_store_clusters_by_weekday_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstat.functions.columns import calendar_date
-from tillstat.operators.bounded import small_side
 from tillstat.plans.sql_parts import DATE_SQL
 from tillstat.schema import POS_COLUMNS
 from tillstat.sources.tables import PosTables
@@ -49,7 +48,7 @@ def unknown_store_lines(lines: DataFrame, stores: DataFrame) -> DataFrame:
         F.min(calendar_date()).alias("first_date"),
         F.max(calendar_date()).alias("last_date"),
     )
-    known = small_side(stores.select("location"))
+    known = stores.select("location")
     unknown = per_name.join(known, "location", "left_anti")
     repaired = known.select(F.col("location").alias("repaired"))
     return unknown.join(repaired, repair_store_name(F.col("location")) == F.col("repaired"), "left")

@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from tillstat.functions.columns import ratio
 from tillstat.functions.text import compact_date, date_label, holiday_text, join_fields, number_text, two_decimals
-from tillstat.operators.bounded import small_side
 from tillstat.plans import core
-from tillstat.plans.feed_jobs import write_quarantine
+from tillstat.plans.feed_jobs import validated_rows, write_quarantine
 from tillstat.schema import DAILY_REPORT_STORES, REPORT_FOLDERS, WEEKDAY_NAMES
-from tillstat.session import work_path
+from tillstat.session import output_path
 from tillstat.sources import feed as fd
-from tillstat.sources.sinks import read_text_report, write_table, write_text_report
+from tillstat.sources.sinks import read_text_folders, read_text_report, write_table, write_text_folders, write_text_report
 from tillstat.sources.tables import PosTables
 
 TAB = "\t"
@@ -53,16 +52,16 @@ def target_avg_price_lines(rows: DataFrame, targets: Iterable[str]) -> DataFrame
 
 
 def daily_store_lines(rows: DataFrame, targets: Iterable[str], stores: DataFrame,
-                      locations: Iterable[str]) -> DataFrame:
-    """Per chosen store and day: ``yyyy/MM/dd (day)<TAB>holiday<TAB>location<TAB>sales``,
+                      locations: Iterable[str] | None = None) -> DataFrame:
+    """Per store (all, or the chosen ones) and day: ``yyyy/MM/dd (day)<TAB>holiday<TAB>location<TAB>sales``,
     with the report folder named by the store's alias (or its name)."""
-    locations = list(locations)
+    chosen = F.col("location").isNotNull() if locations is None else F.col("location").isin(list(locations))
     daily = (
-        rows.where(F.col("location").isin(locations) & F.col("category_name").isin(list(targets)))
+        rows.where(chosen & F.col("category_name").isin(list(targets)))
         .groupBy("location", "sale_date", "weekday", "holiday_flag")
         .agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("sales"))
     )
-    aliases = small_side(stores.where(F.col("location").isin(locations)).select("location", "alias"))
+    aliases = stores.where(chosen).select("location", "alias")
     prefix = REPORT_FOLDERS["daily_target_sales_store_reports"] + "-"
     return daily.join(aliases, "location", "left").select(
         F.concat(F.lit(prefix), F.coalesce("alias", "location")).alias("folder"),
@@ -80,7 +79,7 @@ def store_total_lines(rows: DataFrame) -> DataFrame:
 
 def daily_weekday_share_lines(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
     """``location:yyyyMMdd<TAB>weekday:daily:weekday_share`` per store and day."""
-    shares = core.daily_and_weekday_share(rows, targets)
+    shares = core.daily_and_weekday_share(rows, targets, F.col("location"))
     return shares.select(
         "location", "sale_date", "weekday", "daily_share", "weekday_share",
         F.concat(F.coalesce("location", F.lit("")), F.lit(":"), compact_date("sale_date"), F.lit(TAB),
@@ -117,7 +116,7 @@ def read_target_avg_price(spark: SparkSession, path: str) -> DataFrame:
 def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     day_name = F.regexp_extract(_field(0), r"\((.*)\)$", 1)
-    return spark.read.schema("value string, folder string").text(path).withColumnRenamed("value", "line").select(
+    return read_text_folders(spark, path).select(
         "folder", _field(2).alias("location"),
         F.to_date(F.substring(_field(0), 1, 10), "yyyy/MM/dd").alias("sale_date"),
         F.array_position(names, day_name).cast("int").alias("weekday"), "line")
@@ -156,8 +155,7 @@ class FeedReports:
 
     def validated_rows(self, quarantine: str) -> DataFrame:
         """Quarantine the rejected lines, then return the parsed good rows."""
-        write_quarantine(fd.validate_feed(self.tables.pos_feed), quarantine)
-        return fd.ingest_rows(self.tables.pos_feed)
+        return validated_rows(self.tables.pos_feed, quarantine)
 
     def bodies(self, rows: DataFrame) -> dict[str, tuple[DataFrame, list[str], str | None]]:
         """Each report's lines, sort keys and partition column."""
@@ -189,11 +187,11 @@ READERS = {
 def run_report(spark: SparkSession, root: str, report: str, out_root: str | None = None) -> DataFrame:
     """Validate the feed, write one report (replacing the last run) and read it back."""
     reports = FeedReports(spark, PosTables(spark, root))
-    rows = reports.validated_rows(work_path(spark, "quarantine", report))
+    rows = reports.validated_rows(output_path(spark, root, "quarantine", report))
     body, order, part = reports.bodies(rows)[report]
-    base = out_root or work_path(spark, "reports")
+    base = out_root or output_path(spark, root, "reports")
     path = posixpath.join(base, REPORT_FOLDERS[report] if part is None else REPORT_FOLDERS[report] + "_root")
-    write_text_report(body, path, order_by=order, partition_by=part)
+    write_text_folders(body, path, order) if part else write_text_report(body, path, order)
     return READERS[report](spark, path)
 
 
@@ -221,6 +219,15 @@ def run_onigiri_units_by_item_report(spark: SparkSession, root: str) -> DataFram
     return run_report(spark, root, "onigiri_units_by_item_report")
 
 
+def run_daily_store_report_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily target sales of every store, each in a text folder named for it; (folder, line) as on disk."""
+    tables = PosTables(spark, root)
+    rows = FeedReports(spark, tables).validated_rows(output_path(spark, root, "quarantine", "daily_store_report_folders"))
+    path = output_path(spark, root, "reports", "daily_store_folders")
+    write_text_folders(daily_store_lines(rows, tables.targets(), tables.stores), path, ["sale_date", "line"])
+    return read_text_folders(spark, path)
+
+
 def all_reports_one_read(spark: SparkSession, tables: PosTables, out_root: str,
                          run_id: str | None = None) -> DataFrame:
     """Validate once, parse once, write all six reports into ``out_root/run=<id>``.
@@ -238,9 +245,8 @@ def all_reports_one_read(spark: SparkSession, tables: PosTables, out_root: str,
     written: list[DataFrame] = []
     for report, (body, order, part) in reports.bodies(rows).items():
         path = posixpath.join(run_dir, REPORT_FOLDERS[report] if part is None else REPORT_FOLDERS[report] + "_root")
-        write_text_report(body, path, order_by=order, partition_by=part)
-        back = read_text_report(spark, path) if part is None else spark.read.schema(
-            "value string, folder string").text(path)
+        write_text_folders(body, path, order) if part else write_text_report(body, path, order)
+        back = read_text_folders(spark, path) if part else read_text_report(spark, path)
         folder = F.lit(REPORT_FOLDERS[report]) if part is None else F.col("folder")
         written.append(back.select(F.lit(report).alias("report"), folder.alias("folder")))
     summary = written[0]
@@ -256,7 +262,7 @@ def all_reports_one_read(spark: SparkSession, tables: PosTables, out_root: str,
 
 
 def run_all_reports_one_read(spark: SparkSession, root: str) -> DataFrame:
-    out = work_path(spark, "reports_all")
+    out = output_path(spark, root, "reports_all")
     result = all_reports_one_read(spark, PosTables(spark, root), out)
     write_table(result, posixpath.join(out, "_latest_summary"))
     return spark.read.parquet(posixpath.join(out, "_latest_summary"))

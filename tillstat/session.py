@@ -9,6 +9,7 @@ invents a machine-local one there.  Only a local session without the setting
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 
@@ -68,6 +69,11 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """A path below the shared work folder for output made from the tables in ``root``."""
+    return work_path(spark, "output", hashlib.sha256(root.encode()).hexdigest()[:12], *parts)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder."""
     return posixpath.join(work_root(spark), *parts)

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from tillstat.functions.columns import calendar_date
 from tillstat.schema import BOM, POS_FIELDS
 
-# Deliveries up to this many are broadcast after a counted check.
-MAX_BROADCAST_DELIVERIES = 2_000_000
-
 # Validation reasons, in the order the checks are applied.
 REASONS = ["field_count", "empty_category", "not_integer", "bad_weekday", "bad_date"]
 
@@ -81,7 +78,9 @@ def _type_of(name: str):
 
 
 def _is_integer(text: Column, name: str) -> Column:
-    return text.rlike(_INTEGER_TEXT) & text.try_cast(_type_of(name)).isNotNull()
+    """Decimal text; money and units must also fit their column, as no later check looks at them."""
+    decimal = text.rlike(_INTEGER_TEXT)
+    return decimal if name in ("year", "month", "day", "weekday") else decimal & text.try_cast(_type_of(name)).isNotNull()
 
 
 def reason(fields: Column) -> Column:
@@ -98,7 +97,7 @@ def reason(fields: Column) -> Column:
         F.when(F.size(fields) != 20, F.lit("field_count"))
         .when(_field(fields, "category_name") == "", F.lit("empty_category"))
         .when(~ints_ok, F.lit("not_integer"))
-        .when(~weekday.between(1, 7), F.lit("bad_weekday"))
+        .when(~F.coalesce(weekday.between(1, 7), F.lit(False)), F.lit("bad_weekday"))
         .when(date.isNull(), F.lit("bad_date"))
     )
 

@@ -14,18 +14,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstat.operators.bounded import collect_bounded
 from tillstat.schema import RICE_BALL_SET, TARGET_SET
 
-# Upper bound on the names in one category list; a list is a job parameter
-# and is inlined into the plan as a literal set.
-MAX_CATEGORY_SET = 10_000
-
-# Small lookups (category lists, labels) already brought to the driver, keyed
-# by session, table path, size and modification time.
-_LOOKUPS: dict[tuple, object] = {}
-
-
 def table_path(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
 
@@ -65,59 +55,27 @@ class PosTables:
         return self.table("category_sets")
 
     def category_names(self, set_name: str) -> list[str]:
-        key = self._lookup_key("category_sets", set_name)
-        if key is None:
-            return category_names(self.category_sets, set_name)
-        if key not in _LOOKUPS:
-            _LOOKUPS[key] = category_names(self.category_sets, set_name)
-        return list(_LOOKUPS[key])
-
-    def _lookup_key(self, table: str, *parts: str) -> tuple | None:
-        """Cache key of a small lookup: the session, the table's path, size and
-        modification time; None when the table cannot be inspected."""
-        sc = self.spark.sparkContext
-        try:
-            jpath = sc._jvm.org.apache.hadoop.fs.Path(table_path(self.root, table))
-            fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
-            stamp = (fs.getContentSummary(jpath).getLength(), fs.getFileStatus(jpath).getModificationTime())
-        except Exception:
-            return None
-        return (sc.applicationId, table_path(self.root, table), stamp, *parts)
+        return category_names(self.category_sets, set_name)
 
     def targets(self) -> list[str]:
         return self.category_names(TARGET_SET)
 
     def rice_ball(self) -> tuple[list[str], str]:
         """Names of the rice-ball list and its report label."""
-        key = self._lookup_key("category_sets", RICE_BALL_SET, "label")
-        if key is None:
-            return self.category_names(RICE_BALL_SET), set_label(self.category_sets, RICE_BALL_SET)
-        if key not in _LOOKUPS:
-            _LOOKUPS[key] = set_label(self.category_sets, RICE_BALL_SET)
-        return self.category_names(RICE_BALL_SET), _LOOKUPS[key]
+        return self.category_names(RICE_BALL_SET), set_label(self.category_sets, RICE_BALL_SET)
 
 
 def category_names(category_sets: DataFrame, set_name: str) -> list[str]:
     """Exact category names of one named list, sorted.
 
     The list is a parameter of the analyses, so it is brought to the driver
-    (with a checked size bound) and inlined as a literal set: Catalyst then
-    pushes ``category_name IN (...)`` into the Parquet scan.
+    and inlined as a literal set: Catalyst then pushes ``category_name IN (...)``
+    into the Parquet scan.
     """
-    rows = collect_bounded(
-        category_sets.where(F.col("set_name") == set_name).select("category_name").distinct(),
-        MAX_CATEGORY_SET,
-        f"category set {set_name!r}",
-    )
+    rows = category_sets.where(F.col("set_name") == set_name).select("category_name").distinct().collect()
     return sorted(r["category_name"] for r in rows)
 
 
 def set_label(category_sets: DataFrame, set_name: str) -> str | None:
-    rows = collect_bounded(
-        category_sets.where((F.col("set_name") == set_name) & F.col("label").isNotNull())
-        .select("label")
-        .distinct(),
-        1,
-        f"label of category set {set_name!r}",
-    )
-    return rows[0]["label"] if rows else None
+    """The report label of one named list: the least, should its rows differ."""
+    return category_sets.where(F.col("set_name") == set_name).agg(F.min("label")).first()[0]

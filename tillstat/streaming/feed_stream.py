@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstat.functions.columns import amount, in_categories, ratio
-from tillstat.operators.bounded import small_side
 from tillstat.plans.feed_jobs import delivery_lateness
-from tillstat.plans.incremental import CHANGE_SCHEMA, LineTable, _exists, state_path
+from tillstat.plans.incremental import MEASURES, LineTable, path_exists, state_path
 from tillstat.sources import feed as fd
 from tillstat.sources.tables import PosTables, table_path
 
@@ -29,10 +28,12 @@ class FeedSource:
         self.max_files = max_files
 
     @classmethod
-    def of_tables(cls, root: str) -> FeedSource:
-        """The ``pos_feed`` table of a table folder."""
+    def of_tables(cls, spark: SparkSession, root: str) -> FeedSource:
+        """The ``pos_feed`` table of a table folder, be it one file or a folder of files."""
         path = table_path(root, "pos_feed")
-        return cls(posixpath.dirname(path), posixpath.basename(path))
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
+        return cls(path) if status.isDirectory() else cls(posixpath.dirname(path), posixpath.basename(path))
 
 
 def feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
@@ -64,64 +65,31 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
 # ---------------------------------------------------------------- ingest
 
 
-def stream_ingest(spark: SparkSession, source: FeedSource, state: str) -> LineTable:
-    """Stream the feed into a file-replacing ``LineTable`` below ``state``."""
-    table = LineTable(spark, posixpath.join(state, "lines"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, batch_id)
-
-    run_until_caught_up(feed_stream(spark, source), handle, posixpath.join(state, "_checkpoint_ingest"))
+def stream_ingest(spark: SparkSession, source: FeedSource, state: str, targets: Iterable[str] = ()) -> LineTable:
+    """Stream the feed into a ``LineTable`` below ``state``.  A micro-batch that is repeated adds nothing."""
+    table = LineTable(spark, posixpath.join(state, "lines"), targets)
+    run_until_caught_up(feed_stream(spark, source), lambda batch, _: table.apply(batch),
+                        posixpath.join(state, "_checkpoint_ingest"))
     return table
 
 
 def run_stream_ingest_pos_feed(spark: SparkSession, root: str) -> DataFrame:
-    return stream_ingest(spark, FeedSource.of_tables(root), state_path(spark, "stream_ingest_pos_feed", root)).read()
+    return stream_ingest(spark, FeedSource.of_tables(spark, root), state_path(spark, "stream_ingest_pos_feed", root)).read()
 
 
 # ---------------------------------------------------------------- store totals
 
 
-def store_totals_stream(spark: SparkSession, changes_path: str, targets: Iterable[str]) -> DataFrame:
-    """Running per-store totals over the signed change rows of a line table.
-
-    A streaming aggregate: Spark keeps one state row per store in its state
-    store, and a replaced line arrives as a -1 row that takes its
-    contribution back out.
-    """
-    changes = spark.readStream.schema(CHANGE_SCHEMA).option("basePath", changes_path).parquet(changes_path)
-    sign = F.col("sign").cast("long")
-    a = amount()
-    return changes.groupBy("location").agg(
-        F.sum(sign).alias("lines"),
-        F.sum(sign * a).alias("amount"),
-        F.sum(F.when(in_categories(targets), sign * a).otherwise(0)).alias("target_amount"),
-        F.sum(sign * F.col("total_price")).alias("stored_total"),
-    )
-
-
 def stream_store_totals(spark: SparkSession, source: FeedSource, targets: list[str], state: str) -> DataFrame:
-    table = stream_ingest(spark, source, state)
-    out = posixpath.join(state, "store_totals")
+    """Totals per store of the lines that the stream has brought so far.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    totals = store_totals_stream(spark, table.changes_path, targets)
-    query = (
-        totals.writeStream.outputMode("complete").foreachBatch(publish)
-        .option("checkpointLocation", posixpath.join(state, "_checkpoint_totals"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    if not _exists(spark, out):
-        return spark.createDataFrame([], "location string, lines bigint, amount bigint, target_amount bigint, "
-                                         "stored_total bigint")
-    return spark.read.parquet(out).where(F.col("lines") != 0)
+    Each micro-batch appends its sums per delivery; the totals add up those of the latest deliveries.
+    """
+    return stream_ingest(spark, source, state, targets).sums("location").select("location", *MEASURES)
 
 
 def run_stream_store_totals(spark: SparkSession, root: str) -> DataFrame:
-    return stream_store_totals(spark, FeedSource.of_tables(root), PosTables(spark, root).targets(),
+    return stream_store_totals(spark, FeedSource.of_tables(spark, root), PosTables(spark, root).targets(),
                                state_path(spark, "stream_store_totals", root))
 
 
@@ -156,7 +124,7 @@ class HourlyTargetSales:
         self.marks_path = posixpath.join(state, "marks")
 
     def _read(self, path: str, ddl: str) -> DataFrame:
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).option("basePath", path).parquet(path)
 
@@ -197,9 +165,9 @@ class HourlyTargetSales:
         w = Window.partitionBy("file_name").orderBy("arrived_at", "delivery_id")
         sequence = seen.select("delivery_id", "arrived_at", F.lead("arrived_at").over(w).alias("next_arrival"))
         pending = self._read(self.pending_path, _PENDING_DDL).where(F.col("batch_id") <= batch_id)
-        pending = pending.where(F.col("window_date") <= F.lit(hi.date()))
+        pending = pending.where(F.col("window_date") <= F.to_date(F.lit(hi)))
         if lo is not None:
-            pending = pending.where(F.col("window_date") >= F.lit(lo.date()))
+            pending = pending.where(F.col("window_date") >= F.to_date(F.lit(lo)))
             pending = pending.where(F.col("window_start") > F.lit(lo))
         pending = pending.where(F.col("window_start") <= F.lit(hi))
         cutoff = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.lit(self.lateness)
@@ -223,7 +191,7 @@ def stream_hourly_target_sales(spark: SparkSession, source: FeedSource, targets:
 
 
 def run_stream_hourly_target_sales(spark: SparkSession, root: str) -> DataFrame:
-    return stream_hourly_target_sales(spark, FeedSource.of_tables(root), PosTables(spark, root).targets(),
+    return stream_hourly_target_sales(spark, FeedSource.of_tables(spark, root), PosTables(spark, root).targets(),
                                       state_path(spark, "stream_hourly_target_sales", root))
 
 
@@ -266,7 +234,7 @@ class LateDeliveryAudit:
         self.out_path = posixpath.join(state, "audit")
 
     def _read(self, path: str, ddl: str) -> DataFrame:
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).option("basePath", path).parquet(path)
 
@@ -302,7 +270,7 @@ def stream_late_delivery_audit(spark: SparkSession, source: FeedSource, state: s
 
 
 def run_stream_late_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
-    return stream_late_delivery_audit(spark, FeedSource.of_tables(root),
+    return stream_late_delivery_audit(spark, FeedSource.of_tables(spark, root),
                                       state_path(spark, "stream_late_delivery_audit", root))
 
 
@@ -316,11 +284,16 @@ def share_alerts(rows: DataFrame, targets: Iterable[str], history_days: int = 28
     at least ``min_band``) of its daily shares over the previous
     ``history_days`` calendar days, of which at least ``min_history`` had sales."""
     a = amount()
-    daily = (
-        rows.groupBy("location", "sale_date")
-        .agg(F.sum(F.when(in_categories(list(targets)), a).otherwise(0)).alias("target_amount"), F.sum(a).alias("amount"))
-        .withColumn("daily_share", ratio("target_amount", "amount"))
-    )
+    daily = rows.groupBy("location", "sale_date").agg(
+        F.sum(F.when(in_categories(list(targets)), a).otherwise(0)).alias("target_amount"), F.sum(a).alias("amount"))
+    return daily_share_alerts(daily, history_days, min_history, sigmas, min_band)
+
+
+def daily_share_alerts(daily: DataFrame, history_days: int = 28, min_history: int = 7, sigmas: float = 3.0,
+                       min_band: float = 0.01) -> DataFrame:
+    """The alerts of ``share_alerts`` from sums per store and day."""
+    daily = daily.select("location", "sale_date", "target_amount", "amount",
+                         ratio("target_amount", "amount").alias("daily_share"))
     w = Window.partitionBy("location").orderBy(F.unix_date("sale_date")).rangeBetween(-history_days, -1)
     stats = daily.select(
         "*", F.count("daily_share").over(w).alias("history_days"),
@@ -337,34 +310,22 @@ def share_alerts(rows: DataFrame, targets: Iterable[str], history_days: int = 28
 
 def stream_target_share_alerts(spark: SparkSession, source: FeedSource, targets: list[str],
                                state: str) -> DataFrame:
-    """Stream the feed into a line table; after every micro-batch, re-evaluate
-    the alerts of the stores it touched and publish them for that batch."""
-    table = LineTable(spark, posixpath.join(state, "lines"))
+    """Stream the feed into a line table and publish the alerts of all store-days after every
+    micro-batch; returns the latest.  A repeated micro-batch publishes the same again."""
+    table = LineTable(spark, posixpath.join(state, "lines"), targets)
     out = posixpath.join(state, "alerts")
-    evaluated = posixpath.join(state, "evaluated")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.apply(batch, batch_id) is None:
-            return
-        touched = table.changes().where(F.col("batch_id") == batch_id).select("location").distinct()
-        rows = table.read().join(small_side(touched), "location", "left_semi")
-        share_alerts(rows, targets).write.mode("overwrite").parquet(posixpath.join(out, f"batch_id={batch_id}"))
-        touched.write.mode("overwrite").parquet(posixpath.join(evaluated, f"batch_id={batch_id}"))
+        table.apply(batch)
+        daily_share_alerts(table.sums("location", "sale_date")).write.mode("overwrite").parquet(
+            posixpath.join(out, f"batch_id={batch_id}"))
 
     run_until_caught_up(feed_stream(spark, source), handle, posixpath.join(state, "_checkpoint"))
-    if not _exists(spark, evaluated):
-        return share_alerts(table.read(), targets).limit(0)
-    # A store's alerts are those of the latest batch that re-evaluated it.
-    last = (
-        spark.read.option("basePath", evaluated).parquet(evaluated)
-        .groupBy("location").agg(F.max("batch_id").alias("batch_id"))
-    )
-    alerts = spark.read.option("basePath", out).parquet(out)
-    return alerts.join(last, ["location", "batch_id"], "left_semi").drop("batch_id")
+    return daily_share_alerts(table.sums("location", "sale_date"))
 
 
 def run_stream_target_share_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return stream_target_share_alerts(spark, FeedSource.of_tables(root), PosTables(spark, root).targets(),
+    return stream_target_share_alerts(spark, FeedSource.of_tables(spark, root), PosTables(spark, root).targets(),
                                       state_path(spark, "stream_target_share_alerts", root))
 
 
