@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstat.llm.components import saved
 from tillstat.llm.words import by_bytes, worker_cache
 
-BUCKETS = 1 << 22
+BUCKETS = 1 << 24
 #: Labelled documents that the model is fitted to at most, and terms that it has at most.
 TRAINING_DOCS = 20_000
 TERMS = 4_096
@@ -56,20 +57,11 @@ class FactorizationMachine:
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
-    """Fit to texts given as distinct buckets.  Without both labels among them the score is the share of label 1."""
+    """Fit to texts given as distinct buckets.  Without any terms the score is the share of label 1."""
     rng = np.random.default_rng(seed)
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    flat = np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64)
     n, positive = len(texts), float(labels.sum())
-    seen, with_term = np.bincount(flat, minlength=BUCKETS), np.bincount(flat, weights=labels[owner], minlength=BUCKETS)
-    spread = np.maximum(seen * (n - seen) * positive * (n - positive), 1.0)
-    dependence = np.where(seen >= 3, n * (with_term * n - seen * positive) ** 2 / spread, 0)
-    terms = np.sort(np.argsort(-dependence)[:TERMS])
-    terms = terms[dependence[terms] >= LEAST_DEPENDENCE]
-
-    place = np.searchsorted(terms, flat)
-    used = np.isin(flat, terms)
-    own = [p.astype(np.int64) for p in np.split(place[used], np.searchsorted(owner[used], np.arange(1, n)))] if n else []
+    terms = np.unique(np.concatenate([*texts, np.empty(0, np.int64)])).astype(np.int64)
+    own = [np.searchsorted(terms, t) for t in texts]
     share = (positive + 0.5) / (n + 1)
     model = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS)))
     slopes = [1e-6, np.full(len(terms), 1e-6), np.full((len(terms), FACTORS), 1e-6)]
@@ -112,9 +104,20 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label").cast(pa.int32()), pa.array(found, pa.list_(pa.int32()))], names=["id", "label", "terms"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select(F.col("id").cast("long").alias("id"), "label", "text")
-    rows = texts.mapInArrow(terms, "id long, label int, terms array<int>").toArrow().sort_by("id")
-    offsets, flat = rows["terms"].combine_chunks().offsets.to_numpy(), rows["terms"].combine_chunks().values.to_numpy()
-    return fit([flat[a:b] for a, b in zip(offsets, offsets[1:])], rows["label"].to_numpy().astype(float))
+    rows = saved(texts.mapInArrow(terms, "id long, label int, terms array<int>"))
+    used = F.split(F.lit(",".join(map(str, telling_terms(rows)))), ",").try_cast("array<int>")
+    found = rows.select("label", F.array_intersect("terms", used).alias("terms")).orderBy("id").collect()
+    return fit([np.array(sorted(r["terms"]), dtype=np.int64) for r in found], np.array([r["label"] for r in found], dtype=float))
+
+
+def telling_terms(rows: DataFrame) -> list[int]:
+    """The terms, at most TERMS, that depend most on the label, by chi-square over all `rows`."""
+    n, positive = rows.agg(F.count("*").cast("double"), F.coalesce(F.sum("label"), F.lit(0)).cast("double")).first()
+    counts = rows.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(F.count("*").cast("double").alias("seen"), F.sum("label").alias("toxic"))
+    spread = F.col("seen") * (n - F.col("seen")) * positive * (n - positive)
+    dependence = F.try_divide(n * (F.col("toxic") * n - F.col("seen") * positive) ** 2, spread)
+    telling = counts.where("seen >= 3").withColumn("dependence", dependence).where(F.col("dependence") >= LEAST_DEPENDENCE)
+    return [r["term"] for r in telling.orderBy(F.desc("dependence"), "term").limit(TERMS).collect()]
 
 
 def score_texts(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", score_col: str = "score") -> DataFrame:
