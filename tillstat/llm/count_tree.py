@@ -21,6 +21,16 @@ def count_vector(elements: np.ndarray) -> np.ndarray:
     return np.bincount((elements & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
+def packed_counts(elements: np.ndarray) -> bytes:
+    """The count vector in as few bytes per group as its greatest count needs."""
+    counts = count_vector(elements)
+    return counts.astype(np.min_scalar_type(counts.max(initial=0))).tobytes()
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // GROUPS}").astype(np.int32)
+
+
 class CountTree:
     def __init__(self, points: np.ndarray):
         """`points` has one row per set.  Rows are ordered by halving along the widest coordinate."""

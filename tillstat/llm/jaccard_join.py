@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstat.llm.components import components, counted, saved
-from tillstat.llm.count_tree import CountTree, count_vector
+from tillstat.llm.count_tree import CountTree, count_vector, packed_counts, unpacked_counts
 from tillstat.llm.words import mix64, shingle_set, word_hashes
 
 #: Distinct n-grams that one tile holds at most, unless a single text has more.
@@ -74,7 +74,7 @@ def _signatures(width: int, similarity: Fraction):
                     batch.column("key"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(classes.view(np.int64), mask=np.array([not len(s) for s in sets], dtype=bool)),
-                    pa.array([count_vector(s).tobytes() for s in sets], pa.binary()),
+                    pa.array([packed_counts(s) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(offsets, np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)),
                 ],
                 schema=_SIGNATURE_TYPE,
@@ -138,7 +138,7 @@ def _neighbours(similarity: Fraction):
             more = [r[1] for r in group]
             if more:
                 yield _edges(classes + more, [(0, i) for i in range(1, len(some) + len(more))])
-            elif links := link_points(np.stack([np.frombuffer(r[2], np.int32) for r in some]), similarity):
+            elif links := link_points(np.stack([unpacked_counts(r[2]) for r in some]), similarity):
                 yield _edges(classes, links)
 
     return run

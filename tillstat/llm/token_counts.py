@@ -75,10 +75,10 @@ class PieceCounter:
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text_col: str = "text") -> DataFrame:
     """`docs` with n_tokens, a long; an existing column of that name is replaced.  Null and empty texts have 0."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    name = f"unigram {hash(tuple(vocabulary))}"
+    version = str(hash(tuple(vocabulary)))
 
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kept, counter = worker_cache(name), PieceCounter(shared.value)
+        kept, counter = worker_cache("unigram", version), PieceCounter(shared.value)
         for batch in batches:
             found = []
             for texts in by_bytes(batch.to_pylist()):

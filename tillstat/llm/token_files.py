@@ -42,7 +42,7 @@ def _encoder(tokenizer_file: str, dtype: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    kept = worker_cache(f"{tokenizer_file} {dtype}")
+    kept = worker_cache(dtype, tokenizer_file)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True

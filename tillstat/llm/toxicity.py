@@ -29,7 +29,7 @@ TERMS = 4_096
 LEAST_DEPENDENCE = 20.0
 FACTORS = 8
 EPOCHS = 40
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -123,10 +123,10 @@ def telling_terms(rows: DataFrame) -> list[int]:
 def score_texts(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """`docs` with the probability of toxicity; a column of that name is replaced.  Null texts score as empty ones."""
     place = {int(b): i for i, b in enumerate(model.terms)}
-    name = f"toxicity {zlib.crc32(model.terms.tobytes())}"
+    version = str(zlib.crc32(model.terms.tobytes()))
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kept = worker_cache(name)
+        kept = worker_cache("toxicity", version)
         for batch in batches:
             found = []
             for texts in by_bytes(batch.to_pylist()):

@@ -78,9 +78,15 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(mix64(runs))
 
 
-def worker_cache(name: str) -> dict:
-    """A dictionary that lives as long as the Python worker, so that tasks after one another share it."""
-    return sys.modules.setdefault("tillstat_worker_caches", {}).setdefault(name, {})
+def worker_cache(use: str, version: str) -> dict:
+    """A dictionary that outlives a task, for the next one in the same Python worker.
+
+    A worker keeps one: asking for another use or version starts afresh and frees the last.
+    """
+    kept = sys.modules.setdefault("tillstat_worker_cache", {})
+    if (use, version) not in kept:
+        kept.clear()
+    return kept.setdefault((use, version), {})
 
 
 def by_bytes(texts: list[str | None], most: int = CHUNK_BYTES) -> Iterator[list[str]]:
