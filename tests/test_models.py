@@ -47,3 +47,15 @@ def test_store_segments(spark, root):
     assert len({r["location"] for r in rows}) == len(rows)
     assert {r["segment"] for r in rows} <= set(range(4))
     assert all(abs(sum(r[f"wd{d}"] for d in range(1, 8)) - 1) < 1e-9 for r in rows if r["amount"] > 0)
+
+
+def test_forecast_of_a_known_weekly_pattern(spark):
+    # Made-up history: 70 a day, 140 on Sundays; the second store stops a week early.
+    start = dt.date(2003, 1, 6)
+    days = [start + dt.timedelta(days=i) for i in range(84)]
+    rows = [(s, d, d.isoweekday(), d.isoweekday() == 7, 140 if d.isoweekday() == 7 else 70) for s, last in (("A", 84), ("B", 77)) for d in days[:last]]
+    daily = spark.createDataFrame(rows, "location string, sale_date date, weekday int, is_holiday boolean, target_amount long")
+    out = models.seasonal_forecast(daily).collect()
+    assert {r["forecast_date"] for r in out} == {days[-1] + dt.timedelta(days=i) for i in range(1, 29)}
+    assert len(out) == 56
+    assert all(abs(r["forecast"] - (140 if r["weekday"] == 7 else 70)) < 1e-6 for r in out if r["location"] == "A")

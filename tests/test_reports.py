@@ -102,3 +102,15 @@ def test_report_lines_keep_empty_fields(spark):
     assert items == {None: "\t2", "梅": "梅\t1"}
     totals = {r["location"]: r["line"] for r in reports.store_total_lines(rows).collect()}
     assert totals == {None: "\t200", "店": "店\t100"}
+
+
+def test_store_folders_have_plain_names(spark, tmp_path):
+    import os
+
+    from tillstat.sources.sinks import read_text_folders, write_text_folders
+
+    names = ["sales-駅前3", "a+b c=d", "50%"]
+    df = spark.createDataFrame([(n, f"{n} {i}") for n in names for i in range(3)] + [(None, "x")], "folder string, line string")
+    write_text_folders(df, f"{tmp_path}/out", ["line"])
+    assert sorted(n for n in os.listdir(f"{tmp_path}/out") if n[0] not in "._") == sorted(names)
+    assert sorted(map(tuple, read_text_folders(spark, f"{tmp_path}/out").collect())) == sorted((n, f"{n} {i}") for n in names for i in range(3))

@@ -102,3 +102,9 @@ def test_share_alerts_fire_on_outliers(spark):
                                      "unit_price long, quantity long")
     alerts = fs.share_alerts(df, ["T"]).collect()
     assert [(a["sale_date"], a["direction"]) for a in alerts] == [(dt.date(2003, 3, 30), "high")]
+
+
+def test_feed_stored_as_a_folder(spark, small_root, small_duck, tmp_path):
+    PosTables(spark, small_root).pos_feed.repartition(3).write.parquet(f"{tmp_path}/pos_feed.parquet")
+    assert_same_rows(fs.run_stream_late_delivery_audit(spark, str(tmp_path)), small_duck, feed_jobs.LATE_DELIVERY_AUDIT_SQL)
+    assert_same_rows(fs.run_stream_ingest_pos_feed(spark, str(tmp_path)), small_duck, feed_jobs.INGEST_POS_FEED_SQL)
