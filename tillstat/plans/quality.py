@@ -1,12 +1,14 @@
 """Data-quality checks on the receipt-line table: repeated lines, unknown
-store names, and a profile of every column."""
+store names, category names that only look like listed ones, and a profile of
+every column."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstat.functions.columns import calendar_date
+from tillstat.functions.columns import calendar_date, ratio
 from tillstat.plans.sql_parts import DATE_SQL
 from tillstat.schema import POS_COLUMNS
 from tillstat.sources.tables import PosTables
@@ -109,3 +111,32 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
        CAST(max({c}) AS VARCHAR) AS max_value FROM receipt_lines"""
     for c in POS_COLUMNS
 )
+
+
+def category_list_lookalikes(lines: DataFrame, category_sets: DataFrame) -> DataFrame:
+    """Sales under category names that are not in a list but look like a name in it.
+
+    Two names look alike when they are equal after NFKC normalisation without
+    white space.  Lines are summed per name first, so only names are normalised.
+    """
+
+    def looks(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFKC").str.replace(r"\s+", "", regex=True)
+
+    look = F.pandas_udf(looks, "string")
+    sold = lines.groupBy("category_name").agg(F.count(F.lit(1)).alias("lines"), F.sum("total_price").alias("total_sales"))
+    listed = category_sets.select("set_name", "category_name").distinct()
+    listed_sales = listed.join(sold, "category_name").groupBy("set_name").agg(F.sum("total_sales").alias("listed_sales"))
+    alike = listed.withColumn("look", look("category_name")).groupBy("set_name", "look").agg(F.min("category_name").alias("listed_name"))
+    return (
+        sold.withColumn("look", look("category_name")).join(alike, "look")
+        .join(listed, ["set_name", "category_name"], "left_anti")
+        .join(listed_sales, "set_name", "left")
+        .select("set_name", "category_name", "listed_name", "lines", "total_sales",
+                ratio("total_sales", "listed_sales").alias("missed_ratio"))
+    )
+
+
+def run_category_list_lookalikes(spark: SparkSession, root: str) -> DataFrame:
+    t = PosTables(spark, root)
+    return category_list_lookalikes(t.receipt_lines, t.category_sets)

@@ -7,7 +7,8 @@ output.  The returned DataFrame is the written report as read back.
 
 ``all_reports_one_read`` parses the feed once into a checkpointed copy and
 writes all six reports from it into a fresh run folder, so a failed run
-leaves the previous run's reports in place.
+leaves the previous run's reports in place.  ``reports_from_text_files`` does
+the same for a path to till files that were never loaded into a feed table.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstat.functions.columns import ratio
+from tillstat.functions.columns import in_categories, ratio, target_sum
 from tillstat.functions.text import compact_date, date_label, holiday_text, join_fields, number_text, two_decimals
 from tillstat.plans import core
-from tillstat.plans.feed_jobs import validated_rows, write_quarantine
+from tillstat.plans.feed_jobs import INGEST_POS_FEED_SQL, validated_rows, write_quarantine
 from tillstat.schema import DAILY_REPORT_STORES, REPORT_FOLDERS, WEEKDAY_NAMES
 from tillstat.session import output_path
 from tillstat.sources import feed as fd
@@ -77,6 +79,16 @@ def store_total_lines(rows: DataFrame) -> DataFrame:
                          join_fields(TAB, "location", "total_sales").alias("line"))
 
 
+def store_total_and_share_lines(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
+    """``location<TAB>total:share``: stored totals per store and the part of them in the target categories."""
+    totals = rows.groupBy("location").agg(
+        F.sum("total_price").alias("total_sales"),
+        target_sum(in_categories(targets), F.col("total_price")).alias("target_sales"))
+    return totals.withColumn("share", ratio("target_sales", "total_sales")).select(
+        "location", "total_sales", "share",
+        join_fields(TAB, "location", F.concat(F.col("total_sales").cast("string"), F.lit(":"), number_text("share"))).alias("line"))
+
+
 def daily_weekday_share_lines(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
     """``location:yyyyMMdd<TAB>weekday:daily:weekday_share`` per store and day."""
     shares = core.daily_and_weekday_share(rows, targets, F.col("location"))
@@ -127,6 +139,13 @@ def read_store_total(spark: SparkSession, path: str) -> DataFrame:
         F.nullif(_field(0), F.lit("")).alias("location"), _field(1).cast("long").alias("total_sales"), "line")
 
 
+def read_store_total_and_share(spark: SparkSession, path: str) -> DataFrame:
+    figures = F.split(_field(1), ":", -1)
+    return read_text_report(spark, path).select(
+        F.nullif(_field(0), F.lit("")).alias("location"), figures[0].cast("long").alias("total_sales"),
+        _ratio_back(figures[1]).alias("share"), "line")
+
+
 def read_daily_weekday_share(spark: SparkSession, path: str) -> DataFrame:
     head, tail = _field(0), _field(1)
     parts = F.split(tail, ":", -1)
@@ -228,6 +247,42 @@ def run_daily_store_report_folders(spark: SparkSession, root: str) -> DataFrame:
     return read_text_folders(spark, path)
 
 
+def run_store_total_and_share_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored total and target share per store, as a text report beside the plain totals report."""
+    tables = PosTables(spark, root)
+    rows = FeedReports(spark, tables).validated_rows(output_path(spark, root, "quarantine", "store_total_and_share_report"))
+    path = output_path(spark, root, "reports", "storeTotalAndShare")
+    write_text_report(store_total_and_share_lines(rows, tables.targets()), path, ["location"])
+    return read_store_total_and_share(spark, path)
+
+
+def write_all_reports(reports: FeedReports, rows: DataFrame, out: str) -> DataFrame:
+    """Write all six reports below ``out``, replacing those of an earlier run; every
+    written line as read back: (report, folder, line)."""
+    written: list[DataFrame] = []
+    for report, (body, order, part) in reports.bodies(rows).items():
+        path = posixpath.join(out, REPORT_FOLDERS[report] if part is None else REPORT_FOLDERS[report] + "_root")
+        write_text_folders(body, path, order) if part else write_text_report(body, path, order)
+        back = read_text_folders(reports.spark, path) if part else read_text_report(reports.spark, path)
+        folder = F.lit(REPORT_FOLDERS[report]) if part is None else F.col("folder")
+        written.append(back.select(F.lit(report).alias("report"), folder.alias("folder"), "line"))
+    return reduce(DataFrame.unionByName, written)
+
+
+def reports_from_text_files(spark: SparkSession, path: str, tables: PosTables, out: str, quarantine: str) -> DataFrame:
+    """All six reports of the till files at ``path`` (a file or a folder tree), as (report, line).
+
+    Every line is checked before any report is replaced; malformed ones go to the
+    table ``quarantine`` with their file and reason.  Spark's text reader drops
+    the byte-order mark that starts a file.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    classified = fd.classify_text(lines, F.col("line")).checkpoint(eager=True)
+    write_table(classified.where("reason IS NOT NULL").select("file_name", "line", "reason"), quarantine)
+    return write_all_reports(FeedReports(spark, tables), fd.parse_good_lines(classified), out).select("report", "line")
+
+
 def all_reports_one_read(spark: SparkSession, tables: PosTables, out_root: str,
                          run_id: str | None = None) -> DataFrame:
     """Validate once, parse once, write all six reports into ``out_root/run=<id>``.
@@ -242,16 +297,7 @@ def all_reports_one_read(spark: SparkSession, tables: PosTables, out_root: str,
     classified = fd.classify(fd.current_lines(tables.pos_feed)).checkpoint(eager=True)
     write_quarantine(fd.bad_lines(classified), posixpath.join(run_dir, "_quarantine"))
     rows = fd.parse_good_lines(classified)
-    written: list[DataFrame] = []
-    for report, (body, order, part) in reports.bodies(rows).items():
-        path = posixpath.join(run_dir, REPORT_FOLDERS[report] if part is None else REPORT_FOLDERS[report] + "_root")
-        write_text_folders(body, path, order) if part else write_text_report(body, path, order)
-        back = read_text_folders(spark, path) if part else read_text_report(spark, path)
-        folder = F.lit(REPORT_FOLDERS[report]) if part is None else F.col("folder")
-        written.append(back.select(F.lit(report).alias("report"), folder.alias("folder")))
-    summary = written[0]
-    for df in written[1:]:
-        summary = summary.unionByName(df)
+    summary = write_all_reports(reports, rows, run_dir)
     counts = summary.groupBy("report", "folder").agg(F.count(F.lit(1)).alias("lines"))
     # Reports that wrote no line still get a row for their folder.
     empty = spark.createDataFrame(
@@ -268,6 +314,15 @@ def run_all_reports_one_read(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(out, "_latest_summary"))
 
 
+# The figures of the report of totals and shares as DuckDB SQL, without its text.
+STORE_TOTAL_AND_SHARE_SQL = f"""
+SELECT location, CAST(sum(total_price) AS BIGINT) AS total_sales,
+       coalesce(sum(total_price) FILTER (WHERE category_name IN
+         (SELECT category_name FROM category_sets WHERE set_name = 'target')), 0)::DOUBLE / nullif(sum(total_price), 0) AS share
+FROM ({INGEST_POS_FEED_SQL}) r GROUP BY 1
+"""
+
+
 # The reports as DuckDB SQL over the ingested rows, for tests.
 def report_sql(ingest_sql: str) -> Mapping[str, str]:
     rows = f"({ingest_sql})"
