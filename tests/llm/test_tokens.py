@@ -13,6 +13,8 @@ from tillstat.llm.token_counts import count_tokens, read_vocabulary
 from tillstat.llm.token_files import read_token_files, write_token_files
 
 ODD = [None, "", "  a  b", "\n\n x\n", "▁▁a", "日本語 テスト", "a\tb", "😀😀 x", "x" * 300, "é İstanbul", "it's 'tis, (so)!? <|endoftext|>. a\x1cb", "Hello, WORLD... 3.14", "word " * 3000]
+# Letters that normalization splits into a letter and a mark, among and before others.
+ODD += ["one \u09b9\u09df two \u09b9\u09df. three", "\u0958\u0932\u092e, \u0a36\u0a30\u0a2e \ufb2a\ufb4b four"]
 
 
 def texts():

@@ -14,6 +14,7 @@ sums over the files, so that no task needs to know another's length while it wri
 from __future__ import annotations
 
 import os
+import unicodedata
 import uuid
 from collections.abc import Iterator
 
@@ -33,6 +34,11 @@ NULL_ID = np.iinfo(np.int64).min
 REMEMBERED_WORDS = 600_000
 
 
+def _only_letters(word: str) -> bool:
+    """Whether the tokenizer sees nothing but letters; it splits some letters, such as U+09DF, into a letter and a mark."""
+    return word.isascii() and word.isalpha() or unicodedata.normalize("NFC", word).lower().isalpha()
+
+
 def _encoder(tokenizer_file: str, dtype: str):
     """Encodes texts word by word, each distinct word once.
 
@@ -49,13 +55,17 @@ def _encoder(tokenizer_file: str, dtype: str):
 
     def learn(words: set[str]) -> None:
         """Runs of letters are encoded many at a time; each ends with the first token that ends a word."""
-        plain = [w for w in words if w.lower().isalpha()]
-        lines = [" ".join(plain[i : i + 500]) for i in range(0, len(plain), 500)]
-        ids = np.concatenate([np.array(found.ids, dtype=dtype) for found in tokenizer.encode_batch_fast(lines, add_special_tokens=False)] or [np.empty(0, dtype)])
-        size, data = ids.itemsize, ids.tobytes()
-        ends = (np.flatnonzero(ends_word[ids]) + 1) * size
-        kept.update((w, data[a:b]) for w, a, b in zip(plain, [0, *ends.tolist()], ends.tolist(), strict=False))
+        plain = [w for w in words if _only_letters(w)]
+        lines = [plain[i : i + 500] for i in range(0, len(plain), 500)]
         other = list(words.difference(plain))
+        for line, found in zip(lines, tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, dtype=dtype)
+            size, data = ids.itemsize, ids.tobytes()
+            ends = ((np.flatnonzero(ends_word[ids]) + 1) * size).tolist()
+            if len(ends) == len(line):
+                kept.update((w, data[a:b]) for w, a, b in zip(line, [0, *ends[:-1]], ends, strict=True))
+            else:  # the tokenizer sees more than one word in some of them
+                other.extend(line)
         kept.update((w, np.array(found.ids, dtype=dtype).tobytes()) for w, found in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True))
 
     def encode(texts: list[str]) -> list[bytes]:
@@ -63,7 +73,7 @@ def _encoder(tokenizer_file: str, dtype: str):
         if len(kept) > REMEMBERED_WORDS:
             kept.clear()
         new = {w for text in words for w in text if w not in kept}
-        parts = {w: (stem, w[len(stem) :]) for w in new if (stem := w.rstrip(".,;:!?")) != w and stem.lower().isalpha()}
+        parts = {w: (stem, w[len(stem) :]) for w in new if (stem := w.rstrip(".,;:!?")) != w and _only_letters(stem)}
         learn({part for pair in parts.values() for part in pair if part not in kept} | new.difference(parts))
         kept.update((w, kept[stem] + kept[ending]) for w, (stem, ending) in parts.items())
         return [b"".join(map(kept.__getitem__, text)) for text in words]
