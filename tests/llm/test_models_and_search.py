@@ -33,6 +33,13 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert toxicity.score_texts(docs(spark, []), toxicity.train(docs(spark, []), truth)).count() == 0
 
 
+def test_without_matching_labels_all_documents_stay(spark, tmp_path):
+    table = docs(spark, [row(i, f"text {i}") for i in range(5)])
+    for name, labels in (("none", []), ("others", [(70, 1), (71, 0)]), ("even", [(1, 1), (2, 0)])):
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert toxicity.without_toxic_texts(spark, table, f"{tmp_path}/{name}").count() == 5, name
+
+
 def test_main_text(spark):
     part = lambda name, tag, kind, inner: f'<{tag} class="{kind}" data-part="{name}">{inner}</{tag}>'
     r = random.Random(5)

@@ -57,12 +57,16 @@ class FactorizationMachine:
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
-    """Fit to texts given as distinct buckets.  Without any terms the score is the share of label 1."""
+    """Fit to texts given as distinct buckets.
+
+    Without any terms the score is about the share of label 1.  Without any texts, or with as many of
+    either label, it is below one half: nothing then tells that a text is toxic.
+    """
     rng = np.random.default_rng(seed)
     n, positive = len(texts), float(labels.sum())
     terms = np.unique(np.concatenate([*texts, np.empty(0, np.int64)])).astype(np.int64)
     own = [np.searchsorted(terms, t) for t in texts]
-    share = (positive + 0.5) / (n + 1)
+    share = (positive + 0.25) / (n + 1)
     model = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS)))
     slopes = [1e-6, np.full(len(terms), 1e-6), np.full((len(terms), FACTORS), 1e-6)]
     if not len(terms):
