@@ -37,6 +37,15 @@ def test_mix_of_odd_rows(spark):
     assert mix(docs(spark, [])).count() == 0
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    table = docs(spark, [row(None, f"t{i} word", source) for source in "abc" for i in range(300)])
+    taken, target = Counter(), {}
+    for r in mix(table).collect():
+        taken[r["doc"]["source"]] += 2 * r["copies"]
+        target[r["doc"]["source"]] = r["target"]
+    assert all(abs(taken[s] - target[s]) <= 2 for s in target)
+
+
 def test_table_is_even_and_stable():
     names = [f"s{i}" for i in range(20)]
     full, less = fill_table(names, 10_007), fill_table(names[:-1], 10_007)

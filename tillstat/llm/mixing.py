@@ -94,9 +94,11 @@ def mix(docs: DataFrame, weigh=cyclic_weights, budget: float = 1.5, most: float
     """Columns doc (the row of `docs` as a struct), source_size, target and copies (times that the mix takes it).
 
     `weigh` adds a weight to a table with one row per source.  Sizes are words; a null text has none.
-    A null source is a source of its own.  Rows with one id are drawn or left together.
+    A null source is a source of its own.  Rows with one id are drawn or left together;
+    rows without an id are told apart by their text.
     """
-    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col).alias("__id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    key = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("__id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
     sized = saved(keyed.select("__id", "source", word_count(F.col("text")).alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = counted(cuts(sized, targets(weigh(sources), budget, most), seed))
