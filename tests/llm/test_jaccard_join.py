@@ -59,6 +59,16 @@ def test_one_of_each_group_stays(spark, tmp_path):
     assert kept.columns == docs(spark, []).columns
 
 
+def test_repeated_and_missing_ids_are_decided_by_row(spark, tmp_path):
+    base = " ".join(f"w{i}" for i in range(100))
+    rows = [row(3, base), row(5, base + " end"), row(5, "a text of its own"), row(None, base), row(6, "said twice"), row(6, "said twice", "t"), row(6, "said twice")]
+    rows += [row(None, "no id"), row(None, "no id"), row(None, ""), row(None, "")]
+    kept = jaccard_join.keep_one_of_each_group(spark, docs(spark, rows), str(tmp_path)).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted(
+        [(3, base), (5, "a text of its own"), (6, "said twice"), (None, "no id"), (None, ""), (None, "")], key=str
+    )
+
+
 def test_similar_sets_share_a_slice():
     rng = np.random.default_rng(5)
     for size in (9, 17, 31, 64, 100, 700):

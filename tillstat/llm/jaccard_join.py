@@ -174,6 +174,11 @@ def _tiled(members: DataFrame) -> DataFrame:
     )
 
 
+def _text_key(doc_id, text):
+    """Tells rows apart that differ in id or text; rows without an id differ by text alone."""
+    return F.xxhash64(doc_id.cast("long"), text)
+
+
 def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of `docs`: id, n_shingles, class (of equal sets) and component_id.
 
@@ -182,10 +187,19 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fract
     component_id is its own id.  A text of fewer words than `width` is one n-gram.
     Repeated rows stay repeated.  A null id is a component_id only where no other id is reached.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
+    return _grouped(docs, width, similarity, id_col, text_col).select(F.col("id").alias(id_col), "n_shingles", "class", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, width: int, similarity: Fraction, id_col: str, text_col: str) -> DataFrame:
+    """Per row of `docs`: id, key, n_shingles, class, and of its component the smallest id and the first row's key.
+
+    The first row has the smallest id, null last, and of several such rows the smallest key.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("key", _text_key(F.col("id"), F.col("text")))
     signed = saved(texts.mapInArrow(_signatures(width, similarity), "id long, key long, n_shingles long, class long, counts binary, slices array<long>"))
     classes = signed.where("class is not null").groupBy("class")
-    firsts = classes.agg(F.min("id").alias("first_id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
+    firsts = classes.agg(first, F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
 
     by_slice = Window.partitionBy("slice")
     slices = classes.agg(F.first("slices").alias("slices")).select("class", F.explode("slices").alias("slice"))
@@ -198,10 +212,10 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fract
     together = texts.select("key", "text").join(members, "key").repartition("area", "left", "right").sortWithinPartitions("area", "left", "right", "tile", "class")
     linked = components(together.mapInArrow(_links(width, similarity), "a long, b long")).toDF("class", "component")
 
-    rooted = firsts.join(linked, "class", "left").select("class", "first_id", F.coalesce("component", "class").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_class = rooted.join(least, "root").select("class", "component_id")
-    return signed.join(by_class, "class", "left").select(F.col("id").alias(id_col), "n_shingles", "class", F.coalesce("component_id", "id").alias("component_id"))
+    rooted = firsts.join(linked, "class", "left").select("class", "first", F.coalesce("component", "class").alias("root"))
+    least = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    by_class = rooted.drop("first").join(least, "root").select("class", F.col("first.id").alias("component_id"), F.col("first.key").alias("first_key"))
+    return signed.join(by_class, "class", "left").select("id", "key", "n_shingles", "class", "component_id", "first_key")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,9 +225,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """`docs` without those that are near copies (five-word runs, similarity 0.8) of a document with a smaller doc_id.
+    """`docs` with one row of each group of near copies (five-word runs, similarity 0.8): that with the smallest doc_id.
 
-    Of repeated rows with one doc_id all stay, as they are one document.
+    Rows count one by one: of equal rows one stays, and a row without a doc_id stays only if no copy has one.
+    Rows without words are nobody's copies and all stay.
     """
-    groups = counted(similar_groups(docs).where("component_id != doc_id").select("doc_id").distinct())
-    return docs.join(groups, "doc_id", "left_anti")
+    rows = _grouped(docs, 5, Fraction(4, 5), "doc_id", "text").where("class is not null")
+    copies = rows.groupBy("key").agg(F.count("*").alias("rows"), F.min("first_key").alias("first_key")).where("rows > 1 or key != first_key")
+    copies = counted(copies.select(F.col("key").alias("__key"), (F.col("key") == F.col("first_key")).alias("__first")))
+    keyed = docs.withColumn("__key", _text_key(F.col("doc_id"), F.col("text")))
+    repeated = keyed.join(copies.where("__first"), "__key").select("__key", F.struct(*docs.columns).alias("doc"))
+    # Equal in id and text, such rows may differ in other columns; a hash of all picks the same one in every run.
+    one = repeated.groupBy("__key").agg(F.min_by("doc", F.xxhash64(F.to_json("doc"))).alias("doc")).select("doc.*")
+    return keyed.join(copies, "__key", "left_anti").select(*docs.columns).unionAll(one)
