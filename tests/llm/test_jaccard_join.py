@@ -69,6 +69,14 @@ def test_repeated_and_missing_ids_are_decided_by_row(spark, tmp_path):
     )
 
 
+def test_slices_of_many_sets_are_not_searched(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SEARCHED_SETS", 3)
+    rows = [(1, c) for c in range(10, 20)] + [(2, 10), (2, 30), (3, 40)]
+    links, few = jaccard_join.shared_slices(spark.createDataFrame(rows, "slice long, class long"))
+    assert sorted(map(tuple, links.collect())) == [(10, c) for c in range(11, 20)]
+    assert sorted(map(tuple, few.collect())) == [(2, 10), (2, 30)]
+
+
 def test_similar_sets_share_a_slice():
     rng = np.random.default_rng(5)
     for size in (9, 17, 31, 64, 100, 700):

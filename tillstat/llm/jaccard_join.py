@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby, islice
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstat.llm.components import components, counted, saved
@@ -129,17 +129,25 @@ def _edges(classes: list[int], links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([classes[pair[k]] for pair in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
+def shared_slices(slices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) within the slices that many classes share, and the rows (slice, class) of those that a few share.
+
+    A slice of more than SEARCHED_SETS classes links each to the least of them, in whatever task holds it, so
+    that no task gets a large slice as a whole.
+    """
+    sizes = slices.groupBy("slice").agg(F.count("*").alias("sets"), F.min("class").alias("least")).where("sets > 1")
+    shared = slices.join(counted(sizes), "slice")
+    links = shared.where((F.col("sets") > SEARCHED_SETS) & (F.col("class") != F.col("least"))).select(F.col("least").alias("a"), F.col("class").alias("b"))
+    return links, shared.where(F.col("sets") <= SEARCHED_SETS).select("slice", "class")
+
+
 def _neighbours(similarity: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("slice", "class", "counts")), strict=True))
         for _, group in groupby(rows, key=lambda r: r[0]):
-            some = list(islice(group, SEARCHED_SETS))
-            classes = [r[1] for r in some]
-            more = [r[1] for r in group]
-            if more:
-                yield _edges(classes + more, [(0, i) for i in range(1, len(some) + len(more))])
-            elif links := link_points(np.stack([unpacked_counts(r[2]) for r in some]), similarity):
-                yield _edges(classes, links)
+            some = list(group)
+            if links := link_points(np.stack([unpacked_counts(r[2]) for r in some]), similarity):
+                yield _edges([r[1] for r in some], links)
 
     return run
 
@@ -201,12 +209,11 @@ def _grouped(docs: DataFrame, width: int, similarity: Fraction, id_col: str, tex
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
     firsts = classes.agg(first, F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
 
-    by_slice = Window.partitionBy("slice")
     slices = classes.agg(F.first("slices").alias("slices")).select("class", F.explode("slices").alias("slice"))
-    agreeing = slices.withColumns({"least": F.min("class").over(by_slice), "most": F.max("class").over(by_slice)}).where("least < most").select("slice", "class")
+    near, agreeing = shared_slices(slices)
     counts = signed.where("class is not null").groupBy("class").agg(F.first("counts").alias("counts"))
-    near = agreeing.join(counts, "class").repartition("slice").sortWithinPartitions("slice").mapInArrow(_neighbours(similarity), "a long, b long")
-    areas = components(near)
+    searched = agreeing.join(counts, "class").repartition("slice").sortWithinPartitions("slice").mapInArrow(_neighbours(similarity), "a long, b long")
+    areas = components(near.unionAll(searched))
     area_of = areas.union(areas.select("component", "component").distinct()).toDF("class", "area")
     members = counted(_tiled(firsts.join(area_of, "class").select("class", "area", "key", "n_shingles")))
     together = texts.select("key", "text").join(members, "key").repartition("area", "left", "right").sortWithinPartitions("area", "left", "right", "tile", "class")
