@@ -63,6 +63,11 @@ def test_main_text(spark):
     assert [t for b in parse("<ul><li>a<li>b</ul>c") for _, t in b.texts] == ["c", "a", "b"]
 
 
+def test_formulas_are_text_inside_the_line():
+    formula = '<math><semantics><mrow><mi>x</mi><mo>=</mo><mspace width="1em"/><mn>2</mn></mrow><annotation encoding="tex">x=2</annotation></semantics></math>'
+    assert [t for b in parse(f"<p>If {formula} then</p><p>so</p>") for _, t in b.texts] == ["If x=2 then", "so"]
+
+
 def test_beliefs_equal_enumeration():
     blocks = [parse("<div><p>a</p><ul><li>b</li></ul></div>")]
     rng = np.random.default_rng(1)

@@ -8,12 +8,15 @@ from html import unescape
 
 #: Elements that stand inside a line; every other element begins and ends a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr"
+    # Formulas
+    " math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle"
+    " msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not part of the visible text.
-HIDDEN = frozenset("button canvas iframe math noscript object script select style svg template textarea title".split())
+HIDDEN = frozenset("annotation annotation-xml button canvas iframe noscript object script select style svg template textarea title".split())
 #: An open element of the key is closed by the start of one of these; "p" is closed by any block.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
 #: An open element outside the nearest of these is not closed by the start of another.
