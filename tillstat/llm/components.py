@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillstat.session import work_root
 
@@ -14,17 +15,26 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-#: Rows of a few numbers each that may be sent to every executor: some 50 MB.
-MOST_BROADCAST_ROWS = 1_000_000
+#: Bytes of a table that may be sent to every executor.
+MOST_BROADCAST_BYTES = 50 << 20
 
 
-def counted(numbers: DataFrame) -> DataFrame:
-    """`numbers`, saved, for a join with a table of texts: marked for broadcast if counted to be small.
+def _bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(0)) + 8
+    return F.lit(8)
 
-    For columns of fixed size only.  The texts then stay where they are; else the join shuffles them.
+
+def measured(table: DataFrame) -> DataFrame:
+    """`table`, saved, for a join with a table of texts: marked for broadcast if measured to be small.
+
+    The texts then stay where they are; else the join shuffles them.
     """
-    numbers = saved(numbers)
-    return F.broadcast(numbers) if numbers.count() <= MOST_BROADCAST_ROWS else numbers
+    table = saved(table)
+    size = table.agg(F.sum(sum(map(_bytes, table.schema), F.lit(0)))).first()[0] or 0
+    return F.broadcast(table) if size <= MOST_BROADCAST_BYTES else table
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

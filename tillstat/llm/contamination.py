@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstat.llm.components import counted
+from tillstat.llm.components import measured
 
 WINDOW = 10
 #: Benchmark runs that are sent to every executor at most (8 bytes each); more are joined by a shuffle.
@@ -125,5 +125,5 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """`docs` without those that contain a benchmark window."""
-    found = counted(contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0").select("text_hash").distinct())
+    found = measured(contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0").select("text_hash").distinct())
     return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("text_hash")).join(found, "text_hash", "left_anti").select("doc.*")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstat.llm.components import components, counted, saved
+from tillstat.llm.components import components, measured, saved
 from tillstat.llm.count_tree import CountTree, count_vector, packed_counts, unpacked_counts
 from tillstat.llm.words import mix64, shingle_set, word_hashes
 
@@ -136,7 +136,7 @@ def shared_slices(slices: DataFrame) -> tuple[DataFrame, DataFrame]:
     that no task gets a large slice as a whole.
     """
     sizes = slices.groupBy("slice").agg(F.count("*").alias("sets"), F.min("class").alias("least")).where("sets > 1")
-    shared = slices.join(counted(sizes), "slice")
+    shared = slices.join(measured(sizes), "slice")
     links = shared.where((F.col("sets") > SEARCHED_SETS) & (F.col("class") != F.col("least"))).select(F.col("least").alias("a"), F.col("class").alias("b"))
     return links, shared.where(F.col("sets") <= SEARCHED_SETS).select("slice", "class")
 
@@ -215,7 +215,7 @@ def _grouped(docs: DataFrame, width: int, similarity: Fraction, id_col: str, tex
     searched = agreeing.join(counts, "class").repartition("slice").sortWithinPartitions("slice").mapInArrow(_neighbours(similarity), "a long, b long")
     areas = components(near.unionAll(searched))
     area_of = areas.union(areas.select("component", "component").distinct()).toDF("class", "area")
-    members = counted(_tiled(firsts.join(area_of, "class").select("class", "area", "key", "n_shingles")))
+    members = measured(_tiled(firsts.join(area_of, "class").select("class", "area", "key", "n_shingles")))
     together = texts.select("key", "text").join(members, "key").repartition("area", "left", "right").sortWithinPartitions("area", "left", "right", "tile", "class")
     linked = components(together.mapInArrow(_links(width, similarity), "a long, b long")).toDF("class", "component")
 
@@ -239,7 +239,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     rows = _grouped(docs, 5, Fraction(4, 5), "doc_id", "text").where("class is not null")
     copies = rows.groupBy("key").agg(F.count("*").alias("rows"), F.min("first_key").alias("first_key")).where("rows > 1 or key != first_key")
-    copies = counted(copies.select(F.col("key").alias("__key"), (F.col("key") == F.col("first_key")).alias("__first")))
+    copies = measured(copies.select(F.col("key").alias("__key"), (F.col("key") == F.col("first_key")).alias("__first")))
     keyed = docs.withColumn("__key", _text_key(F.col("doc_id"), F.col("text")))
     repeated = keyed.join(copies.where("__first"), "__key").select("__key", F.struct(*docs.columns).alias("doc"))
     # Equal in id and text, such rows may differ in other columns; a hash of all picks the same one in every run.

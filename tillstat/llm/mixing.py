@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstat.llm.components import counted, saved
+from tillstat.llm.components import measured, saved
 
 #: Ranges of the quotient; only the documents of one range per source are sorted.
 RANGES = 4096
@@ -101,7 +101,7 @@ def mix(docs: DataFrame, weigh=cyclic_weights, budget: float = 1.5, most: float
     keyed = docs.select(F.struct("*").alias("doc"), key.alias("__id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
     sized = saved(keyed.select("__id", "source", word_count(F.col("text")).alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = counted(cuts(sized, targets(weigh(sources), budget, most), seed))
+    plan = measured(cuts(sized, targets(weigh(sources), budget, most), seed))
     mixed = _with_share(keyed.drop("text"), plan).withColumn("quotient", _quotient(seed, F.col("share")))
     return mixed.select("doc", "source_size", "target", _copies().alias("copies"))
 

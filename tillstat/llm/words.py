@@ -66,16 +66,18 @@ def word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield from _hash_chunk(chunk)
 
 
-def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of `width` words; a shorter text is one run."""
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    count = len(words) - width + 1
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of `width` words, in order."""
+    count = max(0, len(words) - width + 1)
     runs = np.zeros(count, dtype=np.uint64)
     for i in range(width):
         runs = runs * _BASE + words[i : i + count]
-    return np.unique(mix64(runs))
+    return mix64(runs)
+
+
+def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
+    """Sorted distinct hashes of all runs of `width` words; a shorter text is one run."""
+    return np.unique(window_hashes(words, min(width, len(words)))) if len(words) else words
 
 
 def worker_cache(use: str, version: str) -> dict:
