@@ -50,20 +50,22 @@ def _climbed(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """
     parents = links.select(F.col("id").alias("up"))
     known = links.join(parents, F.col("parent") == F.col("up"), "left")
+    columns = ["id", "up", "root", "total", "turns"]
     state = known.select("id", "up", F.when(F.col("up").isNull(), F.col("id")).alias("root"), F.col("score").alias("total"), F.lit(1).alias("turns"))
-    steps, last = [], None
+    reached, steps, last = None, [], None
     while True:
-        state = saved(state)
-        on_the_way = state.where("up IS NOT NULL").select("id", "up")
+        state = saved(state.select(columns))
+        there, on_the_way = state.where("up IS NULL"), state.where("up IS NOT NULL")
+        reached = there if reached is None else reached.unionAll(there)
         left = on_the_way.count()
         if left in (0, last):
-            return state, steps
-        steps.append(on_the_way)
+            return reached, steps
+        steps.append(on_the_way.select("id", "up"))
         last = left
-        above = state.toDF(*(f"{c}_above" for c in state.columns))
-        state = state.join(above, F.col("up") == F.col("id_above"), "left").select(
-            "id", F.col("up_above").alias("up"), F.coalesce("root", "root_above").alias("root"),
-            (F.col("total") + F.coalesce("total_above", F.lit(0.0))).alias("total"), (F.col("turns") + F.coalesce("turns_above", F.lit(0))).alias("turns"),
+        above = reached.unionAll(on_the_way).toDF(*(f"{c}_above" for c in columns))
+        state = on_the_way.join(above, F.col("up") == F.col("id_above")).select(
+            "id", F.col("up_above").alias("up"), F.col("root_above").alias("root"),
+            (F.col("total") + F.col("total_above")).alias("total"), (F.col("turns") + F.col("turns_above")).alias("turns"),
         )
 
 
@@ -73,7 +75,7 @@ def best_paths(links: DataFrame, paths: int) -> DataFrame:
     `links` has id, parent and score.  Paths with the greatest mean score are best, ties go to the smaller leaf.
     """
     reached, steps = _climbed(links)
-    leaves = reached.where("root IS NOT NULL").join(links.select(F.col("parent").alias("id")).where("id IS NOT NULL").distinct(), "id", "left_anti")
+    leaves = reached.join(links.select(F.col("parent").alias("id")).where("id IS NOT NULL").distinct(), "id", "left_anti")
     best = Window.partitionBy("root").orderBy((F.col("total") / F.col("turns")).desc(), "id")
     found = leaves.withColumn("place", F.row_number().over(best)).where(F.col("place") <= paths).select("root", F.col("id").alias("leaf"), "id", F.lit(0).alias("back"))
     for k, step in reversed(list(enumerate(steps))):
