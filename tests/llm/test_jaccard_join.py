@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from fractions import Fraction
 
 import numpy as np
 import pytest
 from corpus_rows import docs, lower_ascii, made_up_texts, row
+from pyspark.sql import functions as F
 
 from tillstat.llm import jaccard_join
 from tillstat.llm.components import components
@@ -71,19 +73,45 @@ def test_repeated_and_missing_ids_are_decided_by_row(spark, tmp_path):
 
 def test_slices_of_many_sets_are_not_searched(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SEARCHED_SETS", 3)
-    rows = [(1, c) for c in range(10, 20)] + [(2, 10), (2, 30), (3, 40)]
-    links, few = jaccard_join.shared_slices(spark.createDataFrame(rows, "slice long, class long"))
-    assert sorted(map(tuple, links.collect())) == [(10, c) for c in range(11, 20)]
-    assert sorted(map(tuple, few.collect())) == [(2, 10), (2, 30)]
-
-
-def test_similar_sets_share_a_slice():
+    rows = [(1, c) for c in range(10, 20)] + [(2, 10), (2, 30), (3, 40), (4, 10), (4, 30), (5, 11), (5, 12), (5, 13)]
+    for batch in ("1", "4", "100"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        links, few = jaccard_join.shared_slices(spark.createDataFrame(rows, "slice long, class long"))
+        assert sorted(map(tuple, links.collect())) == [(10, c) for c in range(11, 20)]
+        groups = {}
+        for r in few.collect():
+            groups.setdefault(r["slice"], set()).add(r["class"])
+        assert sorted(map(sorted, groups.values())) == [[10, 30], [11, 12, 13]]
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_similar_sets_emit_a_common_slice():
     rng = np.random.default_rng(5)
+    similarity = Fraction(9, 10)
     for size in (9, 17, 31, 64, 100, 700):
         for _ in range(50):
             a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
             b = np.delete(a, rng.choice(len(a), len(a) // 10, replace=False))
-            assert set(jaccard_join.slice_hashes(a, Fraction(9, 10))) & set(jaccard_join.slice_hashes(b, Fraction(9, 10)))
+            lists = [jaccard_join.slice_hashes(x, similarity) for x in (a, b)]
+            every = np.unique(np.concatenate([k for some in lists for k in some]))
+            for common in (every[:0], rng.choice(every, len(every) // 3), every):
+                emitted = [set(jaccard_join.chosen_slices(k, len(x), similarity, common)) for k, x in zip(lists, (a, b))]
+                assert emitted[0] & emitted[1]
+
+
+def test_a_line_that_many_texts_share_makes_no_large_neighbourhood(spark, monkeypatch):
+    r = random.Random(14)
+    words = [f"w{i}" for i in range(5000)]
+    notice = " ".join(f"notice{i}" for i in range(13))
+    texts = [" ".join([notice, *(r.choice(words) for _ in range(r.randint(30, 200)))]) for _ in range(6000)]
+    texts += [t + " end" for t in texts[:50]]
+    areas = []
+    search = jaccard_join._tiled
+    monkeypatch.setattr(jaccard_join, "SEARCHED_SETS", 300)
+    monkeypatch.setattr(jaccard_join, "_tiled", lambda members: areas.append(members.groupBy("area").count().agg(F.max("count")).first()[0]) or search(members))
+    found = jaccard_join.similar_groups(docs(spark, [row(i, t) for i, t in enumerate(texts)])).where("component_id != doc_id").select("component_id", "doc_id").collect()
+    assert sorted(map(tuple, found)) == [(i, 6000 + i) for i in range(50)]
+    assert areas[0] < 10
 
 
 def test_components_of_a_long_chain(spark):

@@ -4,9 +4,9 @@ The join is exact, up to collisions of 64-bit hashes:
 
 1. Texts with equal sets fall into one class, and only classes go on.
 2. The hash range is cut into more slices than two similar sets can differ in elements, so
-   similar sets agree on a slice.  Each set emits the hashes of as many of its slices as
-   that argument needs.  Among the sets that agree on one, an R-tree over count vectors finds
-   those that can overlap enough; they form neighbourhoods.
+   similar sets agree on a slice.  Each set emits as many of its slices as that argument needs, and
+   those last that very many texts share, such as the words of a site's notice.  Among the sets that agree
+   on one, an R-tree over count vectors finds those that can overlap enough; they form neighbourhoods.
 3. Inside a neighbourhood the same search yields the pairs whose sets are compared.  Pairs that are
    connected already are not compared again, so a neighbourhood of many copies yields links in
    proportion to its size, not to its pairs.  A large neighbourhood is dealt out in tiles; every
@@ -32,41 +32,56 @@ from tillstat.llm.words import mix64, shingle_set, word_hashes
 TILE_GRAMS = 2_000_000
 #: Sets that agree on a slice and are searched for possible overlaps; more than these form a neighbourhood unsearched.
 SEARCHED_SETS = 2_000
+#: One class in this many is looked at to find the slices that very many share.
+COMMON_SAMPLE = 16
+#: Most slices that count as common.  Which do changes the work, not the result.
+COMMON_SLICES = 100_000
 
-_SIGNATURE_TYPE = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()), ("counts", pa.binary()), ("slices", pa.list_(pa.int64()))])
+_SLICES = pa.list_(pa.list_(pa.int64()))
+_SIGNATURE_TYPE = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()), ("counts", pa.binary()), ("slices", _SLICES)])
 
 
-def slice_hashes(grams: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """Hashes of slices of a sorted set, of which similar sets have at least one in common.
+def slice_hashes(grams: np.ndarray, similarity: Fraction) -> list[np.ndarray]:
+    """Lists of sorted slice hashes of a sorted set; similar sets agree on enough of them in one list.
 
     Sets of a and b elements, a <= b, that reach similarity t differ in at most
     a (1 - t) / t elements.  The number of slices depends on the power of two below the
-    set's size; a set also emits the slices of the smaller power if a smaller partner may have it.
+    set's size; a set also has the slices of the smaller power if a smaller partner may have it.
     """
     spare = (1 - similarity) / similarity
     allowed = int(len(grams) * spare)
     if not allowed:
-        return np.empty(0, dtype=np.uint64)
+        return []
     found = []
     for power in {len(grams).bit_length(), int(-(-len(grams) * similarity // 1)).bit_length()}:
         most = int((1 << power) * spare)
-        slices = most + most // 16 + 3
+        slices = most + most // 8 + 3
         # The upper 32 bits place an element, so a slice is a contiguous run of the sorted set.
         place = (grams >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(slices)))
         keys = mix64(np.add.reduceat(mix64(grams), starts))
-        if len(keys) <= allowed:  # too many empty slices for the argument above: single elements serve instead
-            found.append(mix64(np.sort(mix64(grams))[: allowed + 1]))
-        found.append(np.sort(keys)[: allowed + 1])
-    return np.unique(np.concatenate(found))
+        if len(keys) <= allowed:  # too many empty slices for the argument above: single elements serve as well
+            found.append(np.sort(mix64(grams)))
+        found.append(np.sort(keys))
+    return found
+
+
+def chosen_slices(lists: list[np.ndarray], size: int, similarity: Fraction, common: np.ndarray) -> np.ndarray:
+    """The slices that a set of `size` elements emits: in each list one more than it may differ in, `common` ones last.
+
+    In whatever order, if all sets follow it, the first slice that two similar sets share is among those of both.
+    """
+    most = int(size * (1 - similarity) / similarity) + 1
+    return np.unique(np.concatenate([keys[np.argsort(np.isin(keys, common), kind="stable")[:most]] if len(common) else keys[:most] for keys in lists]))
 
 
 def _signatures(width: int, similarity: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(w, width) for w in word_hashes(batch.column("text").to_pylist())]
-            keys = [slice_hashes(s, similarity) for s in sets]
-            offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
+            lists = [slice_hashes(s, similarity) for s in sets]
+            keys = [k for some in lists for k in some]
+            slices = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64))
             classes = np.array([mix64(np.add.reduce(s, keepdims=True))[0] if len(s) else 0 for s in sets], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -75,7 +90,7 @@ def _signatures(width: int, similarity: Fraction):
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(classes.view(np.int64), mask=np.array([not len(s) for s in sets], dtype=bool)),
                     pa.array([packed_counts(s) for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(offsets, np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)),
+                    pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)], dtype=np.int32), slices),
                 ],
                 schema=_SIGNATURE_TYPE,
             )
@@ -129,16 +144,76 @@ def _edges(classes: list[int], links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([classes[pair[k]] for pair in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def shared_slices(slices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b) within the slices that many classes share, and the rows (slice, class) of those that a few share.
+def common_slices(classes: DataFrame) -> np.ndarray:
+    """Hashes of slices that more than SEARCHED_SETS classes are likely to have, the most frequent ones first.
+
+    They are estimated from a fixed share of the classes, with half the limit so that few are missed.
+    """
+    some = classes.where(F.pmod("class", F.lit(COMMON_SAMPLE)) == 0).select(F.explode(F.array_distinct(F.flatten("slices"))).alias("slice"))
+    counts = some.groupBy("slice").count().where(F.col("count") > max(1, SEARCHED_SETS // COMMON_SAMPLE // 2))
+    return np.array([r["slice"] for r in counts.orderBy(F.desc("count"), "slice").limit(COMMON_SLICES).collect()], dtype=np.int64)
+
+
+def _emitted(similarity: Fraction, common: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slices, classes = [np.empty(0, np.int64)], []
+            for name, size, lists in zip(batch.column("class").to_pylist(), batch.column("n_shingles").to_pylist(), batch.column("slices"), strict=True):
+                if len(lists):
+                    slices.append(chosen_slices([k.values.to_numpy() for k in lists], size, similarity, common))
+                    classes.append(np.full(len(slices[-1]), name))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(slices)), pa.array(np.concatenate([np.empty(0, np.int64), *classes]))], names=["slice", "class"])
+
+    return run
+
 
-    A slice of more than SEARCHED_SETS classes links each to the least of them, in whatever task holds it, so
-    that no task gets a large slice as a whole.
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows (slice, class) in order: (a, b, linked) for slices that several classes share.
+
+    Up to SEARCHED_SETS classes are a group to be searched: a is a hash of the whole group, so that slices
+    with the same classes make one group, and b a class.  Of more, each is linked to the least.
     """
-    sizes = slices.groupBy("slice").agg(F.count("*").alias("sets"), F.min("class").alias("least")).where("sets > 1")
-    shared = slices.join(measured(sizes), "slice")
-    links = shared.where((F.col("sets") > SEARCHED_SETS) & (F.col("class") != F.col("least"))).select(F.col("least").alias("a"), F.col("class").alias("b"))
-    return links, shared.where(F.col("sets") <= SEARCHED_SETS).select("slice", "class")
+    slices = classes = np.empty(0, np.int64)
+    large = least = None  # a slice that goes on after its first SEARCHED_SETS classes
+
+    def batch(a: np.ndarray, b: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(linked)], names=["a", "b", "linked"])
+
+    def whole(slices: np.ndarray, classes: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(slices, prepend=~slices[:1]))
+        sizes = np.diff(starts, append=len(slices))
+        names = mix64(np.add.reduceat(mix64(classes.view(np.uint64)), starts)).view(np.int64)
+        many = sizes > SEARCHED_SETS
+        kept = many.copy()
+        kept[np.unique(names, return_index=True)[1]] = True
+        kept &= sizes > 1
+        return batch(np.repeat(np.where(many, classes[starts], names)[kept], sizes[kept]), classes[np.repeat(kept, sizes)], np.repeat(many[kept], sizes[kept]))
+
+    for rows in batches:
+        slices = np.concatenate([slices, rows.column("slice").to_numpy()])
+        classes = np.concatenate([classes, rows.column("class").to_numpy()])
+        if large is not None and len(slices):
+            more = int(np.searchsorted(slices, large, "right"))
+            yield batch(np.full(more, least), classes[:more], np.full(more, True))
+            slices, classes = slices[more:], classes[more:]
+        if not len(slices):
+            continue
+        large, last = None, int(np.searchsorted(slices, slices[-1]))
+        if last:
+            yield whole(slices[:last], classes[:last])
+        slices, classes = slices[last:], classes[last:]
+        if len(slices) > SEARCHED_SETS:
+            large, least = slices[0], classes[0]
+            yield batch(np.full(len(classes), least), classes, np.full(len(classes), True))
+            slices = classes = np.empty(0, np.int64)
+    if len(slices):
+        yield whole(slices, classes)
+
+
+def shared_slices(slices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) within the slices that many classes share, and groups (slice, class) of those that a few share."""
+    found = saved(slices.repartition("slice").sortWithinPartitions("slice", "class").mapInArrow(_groups, "a long, b long, linked boolean"))
+    return found.where("linked AND a != b").select("a", "b"), found.where("NOT linked").select(F.col("a").alias("slice"), F.col("b").alias("class")).distinct()
 
 
 def _neighbours(similarity: Fraction):
@@ -204,14 +279,14 @@ def _grouped(docs: DataFrame, width: int, similarity: Fraction, id_col: str, tex
     The first row has the smallest id, null last, and of several such rows the smallest key.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("key", _text_key(F.col("id"), F.col("text")))
-    signed = saved(texts.mapInArrow(_signatures(width, similarity), "id long, key long, n_shingles long, class long, counts binary, slices array<long>"))
+    signed = saved(texts.mapInArrow(_signatures(width, similarity), "id long, key long, n_shingles long, class long, counts binary, slices array<array<long>>").withColumn("row", F.monotonically_increasing_id()))
     classes = signed.where("class is not null").groupBy("class")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
-    firsts = classes.agg(first, F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
+    firsts = classes.agg(first, F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.min("row").alias("row"))
 
-    slices = classes.agg(F.first("slices").alias("slices")).select("class", F.explode("slices").alias("slice"))
-    near, agreeing = shared_slices(slices)
-    counts = signed.where("class is not null").groupBy("class").agg(F.first("counts").alias("counts"))
+    of_class = signed.join(measured(firsts.select("row")), "row")
+    near, agreeing = shared_slices(of_class.select("class", "n_shingles", "slices").mapInArrow(_emitted(similarity, common_slices(of_class)), "slice long, class long"))
+    counts = of_class.select("class", "counts")
     searched = agreeing.join(counts, "class").repartition("slice").sortWithinPartitions("slice").mapInArrow(_neighbours(similarity), "a long, b long")
     areas = components(near.unionAll(searched))
     area_of = areas.union(areas.select("component", "component").distinct()).toDF("class", "area")
