@@ -17,6 +17,9 @@ def saved(df: DataFrame) -> DataFrame:
 
 #: Bytes of a table that may be sent to every executor.
 MOST_BROADCAST_BYTES = 50 << 20
+#: Small tables are read by one task for so many bytes, or so many links.
+TASK_BYTES = 16 << 20
+TASK_LINKS = 250_000
 
 
 def _bytes(field: StructField) -> Column:
@@ -34,6 +37,7 @@ def measured(table: DataFrame) -> DataFrame:
     """
     table = saved(table)
     size = table.agg(F.sum(sum(map(_bytes, table.schema), F.lit(0)))).first()[0] or 0
+    table = table.coalesce(1 + size // TASK_BYTES)
     return F.broadcast(table) if size <= MOST_BROADCAST_BYTES else table
 
 
@@ -41,14 +45,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
 
 
-def _relink(edges: DataFrame) -> DataFrame:
+def _relink(edges: DataFrame, tasks: int) -> DataFrame:
     """Link every neighbour of a node, and the node, to the least of them.
 
     The least neighbour is a partial aggregate and the join can be split by the
     planner, so a node with very many neighbours does not fall to one task.
     """
     least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return edges.join(least, "a")
+    return edges.join(least.coalesce(tasks), "a").coalesce(tasks)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -62,11 +66,13 @@ def components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     edges = saved(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct())
-    state = None
+    # Links only become fewer; many tasks with few links each would cost more than the links.
+    tasks, state = 1 + edges.count() // TASK_LINKS, None
+    edges = edges.coalesce(tasks)
     while True:
-        large = _relink(_both_ways(edges)).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
-        linked = _relink(large)
-        edges = saved(linked.select(F.col("b").alias("a"), F.col("low").alias("b")).union(linked.select("a", "low")).where("a != b").distinct())
+        large = _relink(_both_ways(edges), tasks).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct().coalesce(tasks)
+        linked = _relink(large, tasks)
+        edges = saved(linked.select(F.col("b").alias("a"), F.col("low").alias("b")).union(linked.select("a", "low")).where("a != b").distinct().coalesce(tasks))
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

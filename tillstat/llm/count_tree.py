@@ -12,23 +12,36 @@ from collections.abc import Callable
 
 import numpy as np
 
+#: The least number of groups.  More elements get more, so that large sets differ visibly in their counts.
 GROUPS = 128
+MOST_PER_GROUP = 8
 LEAF = 16
 FANOUT = 8
 
 
-def count_vector(elements: np.ndarray) -> np.ndarray:
-    return np.bincount((elements & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+def groups_of(size: int) -> int:
+    """The number of groups, a power of two, for a set of `size` elements."""
+    return max(GROUPS, 1 << max(0, -(-size // MOST_PER_GROUP) - 1).bit_length())
+
+
+def count_vector(elements: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    return np.bincount((elements & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.int32)
+
+
+def folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The count vector with fewer groups."""
+    return counts.reshape(-1, groups).sum(axis=0, dtype=np.int32)
 
 
 def packed_counts(elements: np.ndarray) -> bytes:
-    """The count vector in as few bytes per group as its greatest count needs."""
-    counts = count_vector(elements)
-    return counts.astype(np.min_scalar_type(counts.max(initial=0))).tobytes()
+    """The count vector in as few bytes per group as its greatest count needs, after one byte that says how many."""
+    counts = count_vector(elements, groups_of(len(elements)))
+    kind = np.min_scalar_type(counts.max(initial=0))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
 
 
 def unpacked_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // GROUPS}").astype(np.int32)
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int32)
 
 
 class CountTree:

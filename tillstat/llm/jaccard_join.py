@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstat.llm.components import components, measured, saved
-from tillstat.llm.count_tree import CountTree, count_vector, packed_counts, unpacked_counts
+from tillstat.llm.count_tree import CountTree, count_vector, folded, groups_of, packed_counts, unpacked_counts
 from tillstat.llm.words import mix64, shingle_set, word_hashes
 
 #: Distinct n-grams that one tile holds at most, unless a single text has more.
@@ -137,7 +137,20 @@ def link_points(points: np.ndarray, similarity: Fraction, alike=lambda i, j: Tru
 def link_sets(sets: list[np.ndarray], right_from: int, similarity: Fraction) -> list[tuple[int, int]]:
     needed = _needed(similarity)
     alike = lambda i, j: _shared(sets[i], sets[j]) >= needed(len(sets[i]), len(sets[j]))
-    return link_points(np.stack([count_vector(s) for s in sets]), similarity, alike, right_from)
+    groups = groups_of(min(map(len, sets)))
+    return link_points(np.stack([count_vector(s, groups) for s in sets]), similarity, alike, right_from)
+
+
+def link_counts(counts: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
+    """Links between sets whose count vectors, of different lengths, allow the similarity."""
+    needed, sizes = _needed(similarity), [int(c.sum()) for c in counts]
+
+    def alike(i: int, j: int) -> bool:
+        groups = min(len(counts[i]), len(counts[j]))
+        return int(np.minimum(folded(counts[i], groups), folded(counts[j], groups)).sum()) >= needed(sizes[i], sizes[j])
+
+    least, most = min(map(len, counts)), max(map(len, counts))
+    return link_points(np.stack([folded(c, least) for c in counts]), similarity, *([alike] if most > least else []))
 
 
 def _edges(classes: list[int], links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -221,7 +234,7 @@ def _neighbours(similarity: Fraction):
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("slice", "class", "counts")), strict=True))
         for _, group in groupby(rows, key=lambda r: r[0]):
             some = list(group)
-            if links := link_points(np.stack([unpacked_counts(r[2]) for r in some]), similarity):
+            if links := link_counts([unpacked_counts(r[2]) for r in some], similarity):
                 yield _edges([r[1] for r in some], links)
 
     return run
