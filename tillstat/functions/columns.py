@@ -52,6 +52,13 @@ def sale_date() -> Column:
     return calendar_date().alias("sale_date")
 
 
+def sale_seconds() -> Column:
+    """Seconds from 1970 to the line's date and time, read as UTC; NULL when they form no valid time."""
+    valid = F.col("hour").between(0, 23) & F.col("minute").between(0, 59) & F.col("second").between(0, 59)
+    time = F.col("hour") * 3600 + F.col("minute") * 60 + F.col("second")
+    return F.when(valid, F.unix_date(calendar_date()).cast("long") * 86_400 + time)
+
+
 def iso_weekday(date: str | Column) -> Column:
     """ISO day of week, 1 = Monday ... 7 = Sunday."""
     return (F.weekday(_c(date)) + 1).cast("int")

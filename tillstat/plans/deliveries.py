@@ -10,19 +10,25 @@ from tillstat.sources.tables import PosTables
 FIRST_MONTH, LAST_MONTH = "2003-01", "2003-12"
 
 
-def missing_deliveries(tills: DataFrame, feed: DataFrame, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
-    """One row per till and month (``first`` to ``last``, as yyyy-MM) whose file never arrived.
+def owed_files(tills: DataFrame, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
+    """``tills`` with one row per month from ``first`` to ``last`` (yyyy-MM) for which a till owes its file.
 
     A till owes the file ``yyyy-MM/<till_file>`` for every month in which it was in
     service on any day.  An unknown first or last day in service sets no bound.
-    ``last_delivered`` is the latest earlier month whose file of that till arrived.
-    The feed is reduced to one list of months per till file before the join.
     """
     months = F.sequence(F.to_date(F.lit(f"{first}-01")), F.to_date(F.lit(f"{last}-01")), F.expr("INTERVAL 1 MONTH"))
-    month_start = F.col("month_start")
-    in_service = F.greatest("installed_on", month_start) <= F.least("retired_on", F.last_day(month_start))
+    in_service = F.greatest("installed_on", "month_start") <= F.least("retired_on", F.last_day("month_start"))
     owed = tills.withColumn("month_start", F.explode(months)).where(in_service)
+    return owed.withColumn("file_name", F.concat(F.date_format("month_start", "yyyy-MM"), F.lit("/"), "till_file"))
+
 
+def missing_deliveries(tills: DataFrame, feed: DataFrame, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
+    """One row per till and month (``first`` to ``last``, as yyyy-MM) whose file never arrived.
+
+    ``last_delivered`` is the latest earlier month whose file of that till arrived.
+    The feed is reduced to one list of months per till file before the join.
+    """
+    month_start = F.col("month_start")
     month = F.expr("try_cast(concat(substr(file_name, 1, 7), '-01') AS date)")
     arrived = (
         feed.select("file_name").distinct()
@@ -32,10 +38,9 @@ def missing_deliveries(tills: DataFrame, feed: DataFrame, first: str = FIRST_MON
     )
     months_of_till = F.coalesce("months", F.array().cast("array<date>"))
     return (
-        owed.join(arrived, "till_file", "left")
+        owed_files(tills, first, last).join(arrived, "till_file", "left")
         .where(~F.array_contains(months_of_till, month_start))
-        .select("till_id", "month_start", "location",
-                F.concat(F.date_format("month_start", "yyyy-MM"), F.lit("/"), "till_file").alias("file_name"),
+        .select("till_id", "month_start", "location", "file_name",
                 F.array_max(F.filter(months_of_till, lambda m: m < month_start)).alias("last_delivered"))
     )
 

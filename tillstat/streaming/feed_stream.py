@@ -165,9 +165,11 @@ class HourlyTargetSales:
         w = Window.partitionBy("file_name").orderBy("arrived_at", "delivery_id")
         sequence = seen.select("delivery_id", "arrived_at", F.lead("arrived_at").over(w).alias("next_arrival"))
         pending = self._read(self.pending_path, _PENDING_DDL).where(F.col("batch_id") <= batch_id)
-        pending = pending.where(F.col("window_date") <= F.to_date(F.lit(hi)))
+        # Days begin at midnight UTC, whatever the session's time zone.
+        day_start = F.unix_date("window_date").cast("long") * 86_400
+        pending = pending.where(day_start <= F.unix_seconds(F.lit(hi)))
         if lo is not None:
-            pending = pending.where(F.col("window_date") >= F.to_date(F.lit(lo)))
+            pending = pending.where(day_start > F.unix_seconds(F.lit(lo)) - 86_400)
             pending = pending.where(F.col("window_start") > F.lit(lo))
         pending = pending.where(F.col("window_start") <= F.lit(hi))
         cutoff = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.lit(self.lateness)
