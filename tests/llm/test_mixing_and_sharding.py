@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from corpus_rows import docs, row
 
 from tillstat.llm.mixing import mix, mix_sources
@@ -53,6 +54,8 @@ def test_table_is_even_and_stable():
     assert max(counts.values()) - min(counts.values()) <= 1
     moved = sum(a != b for a, b in zip(full, less) if a != 19)
     assert moved < 0.1 * len(full)
+    with pytest.raises(ValueError, match="prime"):
+        fill_table(names, 100)
 
 
 def test_every_row_gets_a_shard(spark):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import numpy as np
+import pytest
 from corpus_rows import docs, row
 from pyspark.sql import functions as F
 
@@ -120,3 +122,46 @@ def test_revisits(spark):
     assert found["e"][:2] == ("changed", "b") and found["e"][3] is None
     assert {found[k][0] for k in "fgh"} == {"no response"}
     assert resolve_revisits(table.limit(0)).count() == 0
+
+
+def test_a_response_stored_twice_counts_once(spark):
+    rows = [(name, kind, "http://ex.com/p", dt.datetime(2020, 1, day), {"etag": "1"}, html) for name, kind, day, html in (("a", "response", 1, "x"), ("a", "response", 1, "x"), ("b", "revisit", 2, None))]
+    table = spark.createDataFrame(rows, "record_id string, kind string, url string, captured_at timestamp, headers map<string,string>, html string")
+    assert [(r["record_id"], r["html"]) for r in resolve_revisits(table).collect()] == [("b", "x")]
+
+
+def texts_of(page):
+    return [t for _, t in sorted(x for b in parse(page) for x in b.texts)]
+
+
+@pytest.mark.parametrize("tag", ["button", "object", "svg", "select", "canvas", "noscript", "iframe", "template"])
+def test_hidden_elements_without_an_end_hide_nothing(tag):
+    assert texts_of(f"<p>before</p><{tag}><p>after</p><{tag} x=1><p>end</p>") == ["before", "after", "end"]
+    assert texts_of(f"<p>before</p><{tag}>hidden</{tag}><p>after</p>") == ["before", "after"]
+
+
+def test_references_and_comments():
+    assert texts_of("<p>R&<b>copy</b> &amp;copy; &copy;</p><!-- > no") == ["R&copy &copy; ©"]
+    assert texts_of("<p>a<!-- <p> -->b</p>c <a") == ["ab", "c <a"]
+    assert texts_of('<p title="a > b">x</p><p title="never closed>y</p>z') == ["x", "y", "z"]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<b></i>", "<b>x</i><p>", '<a ">', "<li><b><h1></h1>", "<button>", "<div>", "<!-", "<a href='"])
+def test_broken_pages_of_a_megabyte_take_seconds(piece):
+    start = time.monotonic()
+    parse(piece * (1_000_000 // len(piece)))
+    parse(piece * (1_000_000 // len(piece)) + ">")
+    assert time.monotonic() - start < 60
+
+
+@pytest.mark.parametrize("scale", [300_000, 2**33])
+def test_large_components_have_exact_scores(spark, scale):
+    r = random.Random(2)
+    vectors = [[r.randint(-scale, scale) for _ in range(4 if scale > 2**31 else 64)] for _ in range(60)]
+    if scale > 2**31:
+        vectors = [[v // 16 for v in x] for x in vectors]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>")
+    found = {(x["query_id"], x["rank"]): (x["vec_id"], x["score"]) for x in ball_tree.top_inner_products(table, F.col("vec_id") < 5).collect()}
+    for q in range(5):
+        best = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)[:5]
+        assert [found[q, k + 1] for k in range(5)] == [(i, -s) for s, i in best]

@@ -54,7 +54,12 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
     """
     order, nodes, centres, radii = balls(vectors)
     # Rounding must not cut off a vector on the very edge of its ball.
-    bounds = queries @ centres.T + np.sqrt((queries**2).sum(axis=1))[:, None] * radii * (1 + 1e-9) + 1e-6 * (1 + np.abs(queries).sum(axis=1))[:, None]
+    long = np.sqrt((queries**2).sum(axis=1))[:, None]
+    spare = 1e-6 * (1 + np.abs(queries).sum(axis=1))[:, None] + 1e-12 * long * np.sqrt((centres**2).sum(axis=1))
+    bounds = queries @ centres.T + long * radii * (1 + 1e-9) + spare
+    # Floating point sums products exactly up to 2**53; beyond that integers do, but slower.
+    exact = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1] < 2**53
+    whole = (queries, vectors) if exact else (queries.astype(np.int64), vectors.astype(np.int64))
     best_score = np.full((len(queries), k), NO_SCORE)
     best_row = np.full((len(queries), k), len(ids))
     waiting = [0]
@@ -68,7 +73,7 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
             waiting += sorted((left, right), key=lambda n: bounds[some, n].sum())
             continue
         rows = np.sort(order[first:end])
-        scores = np.rint(queries[some] @ vectors[rows].T).astype(np.int64)
+        scores = (whole[0][some] @ whole[1][rows].T).astype(np.int64)
         scores[ids[rows] == query_ids[some][:, None]] = NO_SCORE
         scores = np.hstack([best_score[some], scores])
         rows = np.hstack([best_row[some], np.broadcast_to(rows, (len(some), len(rows)))])
@@ -81,17 +86,19 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(row["ids"], np.int64)
-    return ids, np.frombuffer(row["vectors"], np.int32).reshape(len(ids), -1).astype(np.float64)
+    data = row["vectors"]
+    return ids, np.frombuffer(data, f"i{data[0]}", offset=1).reshape(len(ids), -1).astype(np.float64)
 
 
 def _packed(numbered: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: its ids in ascending order and its vectors, as the bytes of integers."""
+    """One row per key: its ids in ascending order and its vectors, as the bytes of integers after one byte with their size."""
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
-        vectors = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+        vectors = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        vectors = vectors.astype(np.int32 if np.abs(vectors).max(initial=0) < 2**31 else np.int64)
         first = {key: rows[key][0].as_py() for key in keys}
-        return pa.Table.from_pylist([first | {"ids": rows["id"].to_numpy().tobytes(), "vectors": vectors.tobytes()}])
+        return pa.Table.from_pylist([first | {"ids": rows["id"].to_numpy().tobytes(), "vectors": bytes([vectors.itemsize]) + vectors.tobytes()}])
 
     return numbered.groupBy(*keys).applyInArrow(pack, ", ".join(f"{key} long" for key in keys) + ", ids binary, vectors binary")
 
@@ -114,7 +121,7 @@ def _searched(pairs: DataFrame, k: int) -> DataFrame:
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """For each query its k highest inner products: query_id, rank, vec_id, score; ties go to the smaller vec_id.
 
-    `vectors` has vec_id and vector (array<int>, components below 2**20 in size).  Rows with nulls or without
+    `vectors` has vec_id and vector (array<int> or array<long>, components below 2**53 and scores below 2**62 in size).  Rows with nulls or without
     components take no part, vectors are only compared with those of their length, and of rows with
     one vec_id the one with the greatest vector counts.  Fewer than k others give fewer rows.
     """
@@ -141,5 +148,5 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     table = spark.read.parquet(f"{folder}/embeddings.parquet")
     value = lambda x: x.cast("double")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(value(x)) & (F.abs(value(x)) != float("inf")))
-    scaled = F.when(finite, F.transform("embedding", lambda x: F.floor(value(x) * 256).cast("int")))
+    scaled = F.when(finite, F.transform("embedding", lambda x: F.floor(value(x) * 256).cast("long")))
     return top_inner_products(table.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0)

@@ -22,8 +22,14 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 #: An open element outside the nearest of these is not closed by the start of another.
 SCOPE = frozenset("ul ol dl table div section article main body".split())
 
+#: Hidden elements that hold no others; without an end tag they take the rest of the page.
+RAW = frozenset("script style textarea title".split())
+#: Elements inside more than these are not nested further, as in browsers.
+MOST_NESTED = 512
+
+# A quoted value may hold ">", but then it is short: a quote that is never closed does not take in the page.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.DOTALL
+    r"""<!--|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"<>]*+"|'[^'<>]*+'|"[^"]{0,1000}+"|'[^']{0,1000}+'){0,200}+|[^>]*)>""", re.DOTALL
 )
 _NAMES = re.compile(r"""\b(class|id|role|data-part)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -47,10 +53,14 @@ def parse(page: str) -> list[Block]:
     stack: list[tuple[str, int]] = [("#page", 0)]
     words: list[str] = []
     links = linked = at = order = 0
+    # Behind the last ">" there are no tags, and of some elements there are no more ends.
+    last, endless = page.rfind(">") + 1, set()
+    if (comment := page.find("<!--", last)) >= 0:
+        page = page[:comment]
 
     def flush() -> None:
         nonlocal linked, order
-        text = " ".join(unescape("".join(words)).split())
+        text = " ".join("".join(words).split())
         words.clear()
         if text:
             own = blocks[stack[-1][1]]
@@ -67,14 +77,18 @@ def parse(page: str) -> list[Block]:
         del stack[depth:]
 
     while at < len(page):
-        found = _TOKEN.search(page, at)
+        found = _TOKEN.search(page, at, last) if at < last else None
         text = page[at : found.start() if found else len(page)]
         if text:
-            words.append(text)
+            words.append(unescape(text))
             linked += len(text) if links else 0
         if not found:
             break
         at = found.end()
+        if found[0] == "<!--":
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else len(page)
+            continue
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
@@ -84,9 +98,12 @@ def parse(page: str) -> list[Block]:
                 close(depth)
             continue
         if tag in HIDDEN:
-            if not found["attributes"].endswith("/") or tag in ("script", "style", "title", "textarea"):
-                end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+            if tag not in endless and (tag in RAW or not found["attributes"].endswith("/")):
+                end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at, last)
+                if end or tag in RAW:
+                    at = end.end() if end else len(page)
+                else:  # what follows is as visible as before
+                    endless.add(tag)
             words.append(" ")
             continue
         if tag in VOID:
@@ -103,8 +120,9 @@ def parse(page: str) -> list[Block]:
             flush()
             names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(found["attributes"])} if found["attributes"] else {}
             blocks.append(Block(tag, stack[-1][1], names))
-            stack.append((tag, len(blocks) - 1))
-        else:
+            if len(stack) < MOST_NESTED:
+                stack.append((tag, len(blocks) - 1))
+        elif len(stack) < MOST_NESTED:
             links += tag == "a"
             stack.append((tag, stack[-1][1]))
     close(1)

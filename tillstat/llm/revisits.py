@@ -49,6 +49,7 @@ def resolve_revisits(records: DataFrame, slice_by: str = "day") -> DataFrame:
     `records` has record_id, kind ("response" or "revisit"), url, captured_at, headers (map) and html.  outcome is
     "resolved", "changed" (the validators differ; no page is given) or "no response" (none is earlier, or the url
     or time is null).  Of responses at one time the one with the greatest record_id counts; one at the revisit's own time is not earlier.
+    A response that is stored twice counts once.
 
     Captures of one URL are searched in slices of time, and the last response of each slice is carried into the
     later ones, so a URL with very many captures is shared by many tasks.  Pages join only after the match.
@@ -63,7 +64,7 @@ def resolve_revisits(records: DataFrame, slice_by: str = "day") -> DataFrame:
     revisits = keyed.withColumn("inside", F.max(response).over(earlier)).where("kind = 'revisit'")
     asked = revisits.join(carried, ["page", "slice"], "left").withColumn("response_id", F.coalesce("inside", "carried")["record_id"])
 
-    stored = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), _lower_keys(F.col("headers")).alias("stored"), "html")
+    stored = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), _lower_keys(F.col("headers")).alias("stored"), "html").dropDuplicates(["response_id"])
     found = asked.join(stored, "response_id", "left").withColumn(
         "outcome", F.when(F.col("response_id").isNull(), "no response").when(_same_page(F.col("headers"), F.col("stored")), "resolved").otherwise("changed")
     )

@@ -28,6 +28,8 @@ def fill_table(shards: Sequence[str], slots: int = SLOTS) -> list[int]:
     """The position in `shards` that owns each slot."""
     if not 0 < len(set(shards)) == len(shards) <= slots:
         raise ValueError("shard names must be distinct, and no more than there are slots")
+    if any(slots % d == 0 for d in range(2, int(slots**0.5) + 1)):
+        raise ValueError("the number of slots must be prime, or some shards never reach every slot")
     owner = [-1] * slots
     preferences = [_preference(name, slots) for name in shards]
     at = [first for first, _ in preferences]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstat.llm.words import by_bytes, worker_cache
+from tillstat.llm.words import LONGEST_REMEMBERED, by_bytes, worker_cache
 
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
@@ -85,9 +85,9 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text_col:
                 if len(kept) > REMEMBERED_WORDS:
                     kept.clear()
                 for words in map(split_words, texts):
-                    for word in set(words).difference(kept):
+                    for word in {w for w in words if len(w) <= LONGEST_REMEMBERED}.difference(kept):
                         kept[word] = counter.count(word)
-                    found.append(sum(map(kept.__getitem__, words)))
+                    found.append(sum(kept[w] if w in kept else counter.count(w) for w in words))
             yield pa.array(found, pa.int64())
 
     return docs.withColumn("n_tokens", F.arrow_udf(counts, "long")(F.col(text_col)))

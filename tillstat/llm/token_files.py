@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstat.llm.words import by_bytes, worker_cache
+from tillstat.llm.words import LONGEST_REMEMBERED, by_bytes, worker_cache
 from tillstat.session import work_path
 
 END_ID = 2
@@ -76,7 +76,11 @@ def _encoder(tokenizer_file: str, dtype: str):
         parts = {w: (stem, w[len(stem) :]) for w in new if (stem := w.rstrip(".,;:!?")) != w and _only_letters(stem)}
         learn({part for pair in parts.values() for part in pair if part not in kept} | new.difference(parts))
         kept.update((w, kept[stem] + kept[ending]) for w, (stem, ending) in parts.items())
-        return [b"".join(map(kept.__getitem__, text)) for text in words]
+        found = [b"".join(map(kept.__getitem__, text)) for text in words]
+        for w in {*new, *(part for pair in parts.values() for part in pair)}:
+            if len(w) > LONGEST_REMEMBERED:
+                del kept[w]
+        return found
 
     return encode
 
@@ -151,7 +155,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     parts = spark.read.parquet(f"{folder}/parts")
-    return parts.repartition("part").mapInArrow(read, "doc_id long, start long, ids binary")
+    # A number of partitions is given, or the planner takes the list of files for little work and reads all in one task.
+    return parts.repartitionByRange(max(1, parts.count()), "part").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ the name of a group.  Only terms whose occurrence depends on the label enter the
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstat.llm.components import saved
-from tillstat.llm.words import by_bytes, worker_cache
+from tillstat.llm.words import LONGEST_REMEMBERED, by_bytes, worker_cache
 
 BUCKETS = 1 << 24
 #: Labelled documents that the model is fitted to at most, and terms that it has at most.
@@ -94,9 +95,11 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Factoriza
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_terms: int = TERMS) -> FactorizationMachine:
     """Fit to the labelled documents, or to TRAINING_DOCS of them chosen by a hash of their id.
 
+    The model has at most `most_terms` terms, those that tell most; a warning says when there were more.
+
     Documents without an id and labels other than 0 and 1 are left out.
     """
     chosen = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
@@ -109,19 +112,22 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select(F.col("id").cast("long").alias("id"), "label", "text")
     rows = saved(texts.mapInArrow(terms, "id long, label int, terms array<int>"))
-    used = F.split(F.lit(",".join(map(str, telling_terms(rows)))), ",").try_cast("array<int>")
+    used = F.split(F.lit(",".join(map(str, telling_terms(rows, most_terms)))), ",").try_cast("array<int>")
     found = rows.select("label", F.array_intersect("terms", used).alias("terms")).orderBy("id").collect()
     return fit([np.array(sorted(r["terms"]), dtype=np.int64) for r in found], np.array([r["label"] for r in found], dtype=float))
 
 
-def telling_terms(rows: DataFrame) -> list[int]:
-    """The terms, at most TERMS, that depend most on the label, by chi-square over all `rows`."""
+def telling_terms(rows: DataFrame, most: int = TERMS) -> list[int]:
+    """The terms, at most `most`, that depend most on the label, by chi-square over all `rows`."""
     n, positive = rows.agg(F.count("*").cast("double"), F.coalesce(F.sum("label"), F.lit(0)).cast("double")).first()
     counts = rows.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(F.count("*").cast("double").alias("seen"), F.sum("label").alias("toxic"))
     spread = F.col("seen") * (n - F.col("seen")) * positive * (n - positive)
     dependence = F.try_divide(n * (F.col("toxic") * n - F.col("seen") * positive) ** 2, spread)
     telling = counts.where("seen >= 3").withColumn("dependence", dependence).where(F.col("dependence") >= LEAST_DEPENDENCE)
-    return [r["term"] for r in telling.orderBy(F.desc("dependence"), "term").limit(TERMS).collect()]
+    found = [r["term"] for r in telling.orderBy(F.desc("dependence"), "term").limit(most + 1).collect()]
+    if len(found) > most:
+        warnings.warn(f"more than {most} terms depend on the label; the model leaves out those that tell least", stacklevel=2)
+    return found[:most]
 
 
 def score_texts(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -140,6 +146,9 @@ def score_texts(docs: DataFrame, model: FactorizationMachine, text_col: str = "t
                     for word in words.difference(kept):
                         kept[word] = tuple(place[b] for b in buckets(word) if b in place)
                     found.append(model.score(sorted({p for word in words for p in kept[word]})))
+                    for word in words:
+                        if len(word) > LONGEST_REMEMBERED:
+                            del kept[word]
             yield pa.array(found, pa.float64())
 
     return docs.withColumn(score_col, F.arrow_udf(scores, "double")(F.col(text_col)))

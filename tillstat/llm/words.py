@@ -80,6 +80,10 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(width, len(words)))) if len(words) else words
 
 
+#: Longer words are not remembered.  In texts without spaces a word can be a whole text.
+LONGEST_REMEMBERED = 64
+
+
 def worker_cache(use: str, version: str) -> dict:
     """A dictionary that outlives a task, for the next one in the same Python worker.
 
