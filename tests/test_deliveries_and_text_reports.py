@@ -45,7 +45,7 @@ def test_reports_from_text_files(spark, small_root, tmp_path):
     good = "店1,1,2003,01,06,1,,10,0,0,,,鮭,0400000000011,100,{},{},M,01,おにぎり・おむすび"
     (tmp_path / "in" / "a").mkdir(parents=True)
     (tmp_path / "in" / "a" / "x.csv").write_text("﻿﻿" + good.format(2, 200) + "\nbroken\n", encoding="utf-8")
-    (tmp_path / "in" / "y.csv").write_text("﻿" + good.format(3, 300) + "\n", encoding="utf-8")
+    (tmp_path / "in" / "y.csv").write_text("﻿" + good.format(3, 300) + "\r\n", encoding="utf-8", newline="")
     paths = [str(tmp_path / name) for name in ("in", "out", "quarantine")]
     for _ in range(2):  # a second run replaces the reports
         found = reports.reports_from_text_files(spark, paths[0], PosTables(spark, small_root), *paths[1:])

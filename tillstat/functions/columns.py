@@ -48,10 +48,6 @@ def calendar_date(year: str | Column = "year", month: str | Column = "month",
     return F.when(month_ok, F.when(d <= last, F.make_date(y, m, d)))
 
 
-def sale_date() -> Column:
-    return calendar_date().alias("sale_date")
-
-
 def sale_seconds() -> Column:
     """Seconds from 1970 to the line's date and time, read as UTC; NULL when they form no valid time."""
     valid = F.col("hour").between(0, 23) & F.col("minute").between(0, 59) & F.col("second").between(0, 59)

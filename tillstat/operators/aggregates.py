@@ -1,4 +1,4 @@
-"""Grouped sums, weighted means and ratios of sums.
+"""Sums and weighted means.
 
 Each is one ``groupBy().agg()``; Spark plans it as a partial aggregate before
 the shuffle and a final one after, so a hot key (one store with a third of
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstat.functions.columns import ratio, target_sum
+from tillstat.functions.columns import ratio
 
 
 def global_sum(df: DataFrame, label: str, x: str | Column, label_col: str = "label",
@@ -22,27 +22,9 @@ def global_sum(df: DataFrame, label: str, x: str | Column, label_col: str = "lab
     return df.groupBy(F.lit(label).alias(label_col)).agg(F.sum(x).alias(sum_col))
 
 
-def grouped_sum(df: DataFrame, keys: Sequence[str | Column], x: str | Column, name: str) -> DataFrame:
-    x = F.col(x) if isinstance(x, str) else x
-    return df.groupBy(*keys).agg(F.sum(x).alias(name))
-
-
 def weighted_average(df: DataFrame, keys: Sequence[str | Column], x: str | Column,
                      w: str | Column, name: str) -> DataFrame:
     """sum(x * w) / sum(w) per group; NULL when the weights sum to 0."""
     x = F.col(x) if isinstance(x, str) else x
     w = F.col(w) if isinstance(w, str) else w
     return df.groupBy(*keys).agg(ratio(F.sum(x * w), F.sum(w)).alias(name))
-
-
-def conditional_sum(df: DataFrame, keys: Sequence[str | Column], cond: Column, x: str | Column,
-                    part: str, total: str) -> DataFrame:
-    """A conditional subtotal and the overall total in one pass."""
-    x = F.col(x) if isinstance(x, str) else x
-    return df.groupBy(*keys).agg(target_sum(cond, x).alias(part), F.sum(x).alias(total))
-
-
-def share_of_sums(df: DataFrame, keys: Sequence[str | Column], cond: Column, x: str | Column,
-                  part: str, total: str, share: str) -> DataFrame:
-    """Conditional subtotal, total and their ratio per group (summed, then divided)."""
-    return conditional_sum(df, keys, cond, x, part, total).withColumn(share, ratio(part, total))

@@ -42,9 +42,10 @@ def _gram_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         rows = np.repeat(np.arange(len(pdf)), lengths)
         cols = np.fromiter((index[n] for n in flat), dtype=np.int64, count=len(flat))
-        x = np.zeros((len(pdf), len(index)), dtype=np.int32)
+        # Floating-point products are much faster than integer ones, and exact for counts of this size.
+        x = np.zeros((len(pdf), len(index)))
         x[rows, cols] = 1
-        acc += (x.T.astype(np.int64) @ x.astype(np.int64))
+        acc += (x.T @ x).astype(np.int64)
     names = np.array(list(index.keys()), dtype=object)
     a_idx, b_idx = np.nonzero(np.triu(acc))
     a, b = names[a_idx], names[b_idx]

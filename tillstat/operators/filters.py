@@ -1,4 +1,4 @@
-"""Projections and row filters over receipt lines."""
+"""Row filters over receipt lines."""
 
 from __future__ import annotations
 
@@ -7,17 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstat.functions.columns import in_categories, strip_bom, with_bom_variants
-
-
-def project_columns(lines: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Keep only the named columns (pruned down to the scan)."""
-    return lines.select(*names)
-
-
-def filter_category(lines: DataFrame, category: str) -> DataFrame:
-    """Lines of one category, by exact equality."""
-    return lines.where(F.col("category_name") == category)
+from tillstat.functions.columns import strip_bom, with_bom_variants
 
 
 def filter_categories(lines: DataFrame, categories: Iterable[str]) -> DataFrame:
@@ -39,8 +29,3 @@ def filter_store_and_categories(lines: DataFrame, categories: Iterable[str],
         .where(F.col("category_name").isin(list(categories)))
         .withColumn("location", strip_bom("location"))
     )
-
-
-def flag_categories(lines: DataFrame, categories: Iterable[str], name: str = "is_target") -> DataFrame:
-    """Mark lines of a category list without dropping the others."""
-    return lines.withColumn(name, in_categories(categories))

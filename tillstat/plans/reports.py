@@ -272,12 +272,12 @@ def write_all_reports(reports: FeedReports, rows: DataFrame, out: str) -> DataFr
 def reports_from_text_files(spark: SparkSession, path: str, tables: PosTables, out: str, quarantine: str) -> DataFrame:
     """All six reports of the till files at ``path`` (a file or a folder tree), as (report, line).
 
-    Every line is checked before any report is replaced; malformed ones go to the
+    Lines may end as on Windows.  Every line is checked before any report is replaced; malformed ones go to the
     table ``quarantine`` with their file and reason.  Spark's text reader drops
     the byte-order mark that starts a file.
     """
     text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
-    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.regexp_replace("value", r"\r\z", "").alias("line"))
     classified = fd.classify_text(lines, F.col("line")).checkpoint(eager=True)
     write_table(classified.where("reason IS NOT NULL").select("file_name", "line", "reason"), quarantine)
     return write_all_reports(FeedReports(spark, tables), fd.parse_good_lines(classified), out).select("report", "line")

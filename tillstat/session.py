@@ -46,12 +46,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tills
     return spark
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the analyses rely on."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, reports and checkpoints.
 
