@@ -11,13 +11,16 @@ from tillstat.sources.tables import PosTables
 WEEKS = 4
 #: Least difference of the two levels, as a part of their sum: a rise by a fifth.
 LEAST_STEP = 1 / 11
+#: Least difference of the two levels in standard errors, by the spread of the weeks around them.
+LEAST_ERRORS = 5.0
 
 
 def sales_level_shifts(lines: DataFrame, weeks: int = WEEKS, least_step: float = LEAST_STEP) -> DataFrame:
     """The days on which a store's daily sales moved to a new level: location, shift_date, level_before, level_after.
 
     Levels are means over ``weeks`` whole weeks, so the pattern of weekdays cancels out.  A shift is
-    lasting if each week after it lies beyond every week before it, and it is
+    lasting if each week after it lies beyond every week before it and the levels differ by
+    far more than weeks around them do, so small stores with uneven sales are left alone.  It is
     dated to the day with the greatest relative step within ``weeks`` weeks.  Days without lines count as 0.
     """
     daily = lines.select(store(), calendar_date().alias("date"), amount().alias("amount")).where("date IS NOT NULL")
@@ -36,8 +39,11 @@ def sales_level_shifts(lines: DataFrame, weeks: int = WEEKS, least_step: float =
     total = lambda c: F.aggregate(c, F.lit(0).cast("long"), lambda a, x: a + x)
     steps = steps.withColumns({"low": total("before"), "high": total("after")})
     beyond = (F.array_min("after") > F.array_max("before")) | (F.array_max("after") < F.array_min("before"))
+    spread = lambda c, total: F.aggregate(c, F.lit(0.0), lambda a, x: a + F.pow(x - F.col(total) / weeks, F.lit(2.0)))
+    variance = (spread("before", "low") + spread("after", "high")) / (2 * (weeks - 1))
+    clear = F.pow((F.col("high") - F.col("low")) / weeks, F.lit(2.0)) >= LEAST_ERRORS**2 * variance * 2 / weeks
     step = F.abs(F.try_divide((F.col("high") - F.col("low")).cast("double"), F.abs("high") + F.abs("low")))
-    steps = steps.withColumn("step", F.when(F.col("whole") & beyond & (step >= least_step), step))
+    steps = steps.withColumn("step", F.when(F.col("whole") & beyond & clear & (step >= least_step), step))
 
     near = in_order.rowsBetween(-7 * weeks + 1, 7 * weeks - 1)
     best = F.max(F.struct("step", (-F.unix_date("date")).alias("order"))).over(near)
