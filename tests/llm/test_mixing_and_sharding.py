@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from corpus_rows import docs, row
+from pyspark.sql import functions as F
 
 from tillstat.llm.mixing import mix, mix_sources
 from tillstat.llm.sharding import assign_shards, fill_table
@@ -31,6 +32,29 @@ def test_targets_and_words_taken(spark):
     assert sorted(map(str, mix(table).collect())) == sorted(map(str, mix(table.repartition(5)).collect()))
 
 
+def test_chances_follow_the_weights_of_documents(spark):
+    """One source, 1.5 times its size: a copy each, and half of the words again by chance."""
+    weights = [1, 2, 4, 16]
+    rows = [row(i, "w " * (1 + i // 4 % 5)) for i in range(4000)]
+    table = docs(spark, rows).withColumn("size", F.element_at(F.array(*map(F.lit, weights)), (F.col("doc_id") % 4 + 1).cast("int")))
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(1, level * w) for w in weights) < 2 else (low, level)
+    more, seeds = Counter(), 3
+    for seed in range(seeds):
+        found = mix(table, seed=seed, doc_weight=F.col("size")).select("doc.doc_id", F.length("doc.text").alias("n"), "copies").collect()
+        assert abs(sum(r["n"] // 2 * r["copies"] for r in found) - 1.5 * 12_000) <= 5
+        more.update({i: sum(r["copies"] - 1 for r in found if r["doc_id"] % 4 == i) for i in range(4)})
+    assert all(abs(more[i] / (1000 * seeds) - min(1, level * w)) < 0.04 for i, w in enumerate(weights))
+
+
+def test_unusable_weights_count_as_the_least(spark):
+    table = docs(spark, [row(i, "a b") for i in range(200)])
+    odd = F.when(F.col("doc_id") < 50, F.lit(None)).when(F.col("doc_id") < 100, F.lit(float("nan"))).when(F.col("doc_id") < 150, -1.0).otherwise(0.0)
+    assert abs(sum(2 * r["copies"] for r in mix(table, doc_weight=odd).collect()) - 600) <= 2
+
+
 def test_mix_of_odd_rows(spark):
     table = docs(spark, [row(1, None), row(None, "a b"), row(2, ""), row(3, "a"), row(3, "a")])
     out = mix_sources(spark, table, "")
