@@ -133,9 +133,12 @@ def mix(docs: DataFrame, weigh=cyclic_weights, budget: float = 1.5, most: float
     rows without an id are told apart by their text.
     """
     key = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
-    size = word_count(F.col(text_col))
-    step = _weight_step((F.log2(size + 2) if doc_weight is None else doc_weight).cast("double"))
-    keyed = docs.select(F.struct("*").alias("doc"), key.alias("__id"), F.col(source_col).alias("source"), step.alias("step"), size.alias("size"))
+    weight = F.lit(None) if doc_weight is None else doc_weight
+    # The generator keeps the planner from copying the count of words into every column that needs it.
+    size = F.explode(F.array(word_count(F.col(text_col)))).alias("size")
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("__id"), F.col(source_col).alias("source"), weight.cast("double").alias("weight"), size)
+    step = _weight_step(F.log2(F.col("size") + 2) if doc_weight is None else F.col("weight"))
+    keyed = keyed.select("doc", "__id", "source", step.alias("step"), "size")
     sized = saved(keyed.drop("doc"))
     steps = saved(sized.groupBy("source", "step").agg(F.sum("size").alias("words")))
     sources = steps.groupBy("source").agg(F.sum("words").alias("source_size"))
