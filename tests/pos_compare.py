@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-POS_TABLE_NAMES = ["receipt_lines", "pos_feed", "stores", "products", "category_sets", "tills"]
+POS_TABLE_NAMES = ["receipt_lines", "pos_feed", "stores", "products", "category_sets", "tills", "holidays"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pos_compare import data_dir
+import pytest
+from pos_compare import assert_same_rows, data_dir, duck_views
 
 from tillstat.plans import models
 from tillstat.sources.tables import PosTables
@@ -22,6 +24,16 @@ def test_forecast_backtest_on_held_out_weeks(spark):
         assert abs(m["bias"]) < 0.15
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
+def test_backtest_beats_weekday_means(spark, scale):
+    out = models.run_backtest_target_sales_forecast(spark, data_dir(scale))
+    assert_same_rows(out, duck_views(data_dir(scale)), models.BACKTEST_SQL, ["location", "sale_date", "is_holiday", "actual", "baseline"])
+    rows = out.collect()
+    error = lambda column: sum((r[column] - r["actual"]) ** 2 for r in rows)
+    assert all(math.isfinite(r["forecast"]) for r in rows)
+    assert scale == "odd" or error("forecast") < error("baseline")
+
+
 def test_forecast_covers_horizon(spark, root):
     fc = models.run_forecast_daily_target_sales(spark, root)
     per_store = {r[0]: r[1] for r in fc.groupBy("location").count().collect()}
@@ -31,11 +43,16 @@ def test_forecast_covers_horizon(spark, root):
 
 def test_propensity_auc_and_scores(spark, root):
     t = PosTables(spark, root)
-    scored, m = models.target_purchase_propensity(t.receipt_lines, t.stores, t.targets())
+    scored = models.target_purchase_propensity(t.receipt_lines, t.stores, t.targets())
+    rows = scored.select("has_target", "propensity", "is_holdout").collect()
+    held, train = [r for r in rows if r["is_holdout"]], [r for r in rows if not r["is_holdout"]]
+    rate = lambda part: sum(r["has_target"] for r in part) / len(part)
+    log_loss = lambda chance: -sum(math.log(chance(r) if r["has_target"] else 1 - chance(r)) for r in held) / len(held)
     # The codes carry little signal in this sample; the model must at least
     # be calibrated and no worse on held-out receipts than the base rate.
-    assert m["log_loss"] <= m["base_log_loss"] * 1.01
-    assert abs(m["mean_score"] - m["holdout_rate"]) < 0.02
+    base = rate(train)
+    assert log_loss(lambda r: r["propensity"]) <= log_loss(lambda r: base) * 1.01
+    assert abs(sum(r["propensity"] for r in held) / len(held) - rate(held)) < 0.02
     n = t.receipt_lines.select("receipt_id").distinct().count()
     assert scored.count() == n
     assert scored.where("propensity < 0 OR propensity > 1").count() == 0

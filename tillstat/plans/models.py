@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tillstat.functions.columns import amount, calendar_date, in_categories, is_holiday, ratio, store
 from tillstat.functions.lookups import with_site_type
 from tillstat.plans.receipts import uniform_by_key
-from tillstat.plans.timeseries import daily_target_sales
+from tillstat.plans.timeseries import DAILY_TARGET_SQL, daily_target_sales
+from tillstat.session import work_root
 from tillstat.sources.tables import PosTables
 
 # ---------------------------------------------------------------- forecast
@@ -135,6 +136,51 @@ def backtest(daily: DataFrame, as_of: dt.date, horizon: int = 28) -> dict[str, f
             "chain_wape": chain["e"] / chain["a"], "bias": per_store["f"] / per_store["a"] - 1.0}
 
 
+def backtest_target_sales_forecast(lines: DataFrame, targets: Iterable[str], holidays: DataFrame, days: int = 28) -> DataFrame:
+    """What the forecast would have said about the last ``days`` days of ``lines``, beside what was sold.
+
+    One row per day and store that had any line before them.  ``forecast`` knows only earlier lines and the
+    holidays.  ``baseline`` is the store's mean on that weekday over as many days before, which a forecast should beat.
+    """
+    work_root(lines.sparkSession)
+    daily = daily_target_history(lines, targets).checkpoint()
+    end = daily.agg(F.max("sale_date")).first()[0] or dt.date(1970, 1, 1)
+    as_of, weeks = end - dt.timedelta(days=days), days // 7
+    forecast = seasonal_forecast(daily, as_of, days, holidays=holidays).select(
+        "location", F.col("forecast_date").alias("sale_date"), "is_holiday", F.lit(0).cast("long").alias("actual"), F.lit(0).cast("long").alias("earlier"), "forecast")
+    none = {"is_holiday": F.lit(None).cast("boolean"), "forecast": F.lit(None).cast("double")}
+    recent = daily.where(F.col("sale_date") > F.lit(as_of - dt.timedelta(days=days))).withColumns(none)
+    inside = F.col("sale_date") > F.lit(as_of)
+    actual = recent.where(inside).select("location", "sale_date", "is_holiday", F.col("target_amount").alias("actual"), F.lit(0).cast("long").alias("earlier"), "forecast")
+    # A day before the test counts towards every tested day with its weekday.
+    later = F.explode(F.transform(F.sequence(F.lit(1), F.lit(2 * weeks - 1)), lambda week: F.date_add("sale_date", week * 7))).alias("sale_date")
+    earlier = recent.where(~inside).select("location", later, "is_holiday", F.lit(0).cast("long").alias("actual"), F.col("target_amount").alias("earlier"), "forecast")
+    earlier = earlier.where(inside & (F.col("sale_date") <= F.lit(end)))
+    return (
+        forecast.unionByName(actual).unionByName(earlier).groupBy("location", "sale_date")
+        .agg(F.bool_or("is_holiday").alias("is_holiday"), F.sum("actual").alias("actual"), (F.sum("earlier") / weeks).alias("baseline"), F.max("forecast").alias("forecast"))
+        .where("forecast IS NOT NULL")
+    )
+
+
+def run_backtest_target_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = PosTables(spark, root)
+    return backtest_target_sales_forecast(t.receipt_lines, t.targets(), t.table("holidays"))
+
+
+# Everything but the forecast itself as DuckDB SQL.
+BACKTEST_SQL = f"""
+WITH d AS (SELECT * FROM {DAILY_TARGET_SQL}), w AS (SELECT max(sale_date) AS last FROM d),
+s AS (SELECT DISTINCT location FROM d, w WHERE sale_date <= last - 28),
+c AS (SELECT location, last - CAST(i AS INTEGER) AS day FROM s, w, range(28) t(i))
+SELECT location, day AS sale_date, isodow(day) = 7 OR day IN (SELECT holiday_date FROM holidays) AS is_holiday,
+       CAST(coalesce((SELECT sum(target_amount) FROM d WHERE d.location IS NOT DISTINCT FROM c.location AND sale_date = day), 0) AS BIGINT) AS actual,
+       coalesce((SELECT sum(target_amount) FROM d, w WHERE d.location IS NOT DISTINCT FROM c.location AND isodow(sale_date) = isodow(day)
+                 AND sale_date > last - 56 AND sale_date <= last - 28), 0) / 4 AS baseline
+FROM c
+"""
+
+
 # ---------------------------------------------------------------- propensity
 
 _CATEGORICAL = ["location", "site_type", "weekday", "hour", "holiday", "buyer_sex", "buyer_age"]
@@ -162,13 +208,9 @@ def propensity_features() -> Pipeline:
 
 
 def target_purchase_propensity(lines: DataFrame, stores: DataFrame, targets: Iterable[str],
-                               holdout: float = 0.2, seed: int = 2003) -> tuple[DataFrame, dict[str, float]]:
+                               holdout: float = 0.2, seed: int = 2003) -> DataFrame:
     """Fit a logistic model of 'the receipt holds a target product' on the
     receipts outside a hash-chosen hold-out share; score every receipt.
-
-    Returns the scores and hold-out metrics: ROC AUC, log loss, the log loss
-    of always predicting the training base rate, and the mean score beside
-    the hold-out's actual rate.
     """
     feats = receipt_features(lines, stores, targets).withColumn(
         "label", F.col("has_target").cast("double")).withColumn(
@@ -186,28 +228,13 @@ def target_purchase_propensity(lines: DataFrame, stores: DataFrame, targets: Ite
                                  evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"))
     model = tuner.fit(encoded.where(~F.col("is_holdout"))).bestModel
     scored = model.transform(encoded).withColumn("propensity", vector_to_array("probability")[1])
-    held = scored.where(F.col("is_holdout"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(held)
-    base = train.agg(F.avg("label")).scalar()
-    eps = 1e-12
-
-    def logloss(p):
-        p = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
-        return -F.avg(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
-
-    m = held.agg(logloss(F.col("propensity")).alias("ll"), logloss(base).alias("base_ll"),
-                 F.avg("propensity").alias("mean_score"), F.avg("label").alias("rate")).collect()[0]
-    metrics = {"auc": auc, "log_loss": m["ll"], "base_log_loss": m["base_ll"], "mean_score": m["mean_score"],
-               "holdout_rate": m["rate"]}
-    out = scored.select("receipt_id", "location", "site_type", "weekday", "hour", "holiday", "buyer_sex",
-                        "buyer_age", "has_target", "propensity", "is_holdout")
-    return out, metrics
+    return scored.select("receipt_id", "location", "site_type", "weekday", "hour", "holiday", "buyer_sex",
+                         "buyer_age", "has_target", "propensity", "is_holdout")
 
 
 def run_target_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     t = PosTables(spark, root)
-    scored, _ = target_purchase_propensity(t.receipt_lines, t.stores, t.targets())
-    return scored
+    return target_purchase_propensity(t.receipt_lines, t.stores, t.targets())
 
 
 # ---------------------------------------------------------------- store segments
