@@ -14,6 +14,9 @@ Batches are numbered after the last one in the ledger, so no number is used
 twice.  A delivery may arrive in parts, and a batch may be applied again or
 overlap earlier ones: lines are told apart by delivery and line number.
 
+``compacted/N/`` holds the same four tables for all batches up to N, rewritten
+by ``plans.compaction``; once its ledger is complete, it stands for those batches.
+
 Readers see, per file, the lines of its latest delivery.  Sums over current
 lines are sums over the few rows of ``sums/`` that belong to such deliveries.
 """
@@ -37,6 +40,7 @@ from tillstat.sources.tables import PosTables
 
 ROW_SCHEMA = T.StructType([*INGEST_SCHEMA.fields, T.StructField("delivery_id", T.LongType())])
 LEDGER_SCHEMA = "file_name string, delivery_id bigint, arrived_at timestamp, lines bigint"
+TABLES = ("rows", "quarantine", "sums", "ledger")
 MEASURES = ["lines", "amount", "target_amount", "stored_total"]
 SUMS_SCHEMA = ("delivery_id bigint, location string, year int, month int, sale_date date, "
                + ", ".join(f"{m} bigint" for m in MEASURES))
@@ -47,6 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in files.listStatus(jpath) if s.isDirectory()] if files.exists(jpath) else []
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The folders ``batch_id=N`` below ``path`` as one table; empty before the first."""
     schema = spark.createDataFrame([], schema).schema
@@ -63,33 +74,60 @@ class LineTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.targets = list(targets)
-
-    def _table(self, name: str, schema: str | T.StructType) -> DataFrame:
-        return read_batches(self.spark, posixpath.join(self.path, name), schema)
-
-    def ledger(self) -> DataFrame:
-        return self._table("ledger", LEDGER_SCHEMA)
-
-    def _current(self, table: DataFrame) -> DataFrame:
-        """Committed rows of the latest delivery of each file."""
-        latest = self.ledger().groupBy("file_name").agg(F.max(F.struct("arrived_at", "delivery_id")).alias("k"))
-        held = self.ledger().join(latest.select("k.delivery_id"), "delivery_id", "left_semi")
-        return table.join(held.select("delivery_id", "batch_id"), ["delivery_id", "batch_id"], "left_semi")
+        self.made: set[str] = set()
+
+    def new_folder(self, *parts: str) -> str:
+        """A folder to write to, remembered in ``made`` unless an earlier run left one there."""
+        folder = posixpath.join(self.path, *parts)
+        if not path_exists(self.spark, folder):
+            self.made.add(folder)
+        return folder
+
+    def version(self) -> int:
+        """The last batch that a finished compaction covers; 0 before the first."""
+        done = [int(n) for n in folder_names(self.spark, posixpath.join(self.path, "compacted"))
+                if path_exists(self.spark, posixpath.join(self.path, "compacted", n, "ledger", f"batch_id={n}", "_SUCCESS"))]
+        return max(done, default=0)
+
+    def _table(self, name: str, schema: str | T.StructType, version: int | None = None) -> DataFrame:
+        """Tables that are read together must be given the same ``version``."""
+        version = self.version() if version is None else version
+        later = read_batches(self.spark, posixpath.join(self.path, name), schema)
+        if not version:
+            return later
+        return read_batches(self.spark, posixpath.join(self.path, "compacted", str(version), name), schema).unionByName(
+            later.where(F.col("batch_id") > version))
+
+    def ledger(self, version: int | None = None) -> DataFrame:
+        return self._table("ledger", LEDGER_SCHEMA, version)
+
+    def current(self, name: str, schema: str | T.StructType, ledger: DataFrame, version: int) -> DataFrame:
+        """The rows of a table that belong to the latest delivery of each file in ``ledger``."""
+        latest = ledger.groupBy("file_name").agg(F.max(F.struct("arrived_at", "delivery_id")).alias("k"))
+        held = ledger.join(latest.select("k.delivery_id"), "delivery_id", "left_semi")
+        return self._table(name, schema, version).join(held.select("delivery_id", "batch_id"), ["delivery_id", "batch_id"], "left_semi")
+
+    def _current(self, name: str, schema: str | T.StructType) -> DataFrame:
+        # The ledger is listed first: whatever it names is complete by then.
+        version = self.version()
+        return self.current(name, schema, self.ledger(version), version)
 
     def read(self) -> DataFrame:
-        return self._current(self._table("rows", ROW_SCHEMA)).select(*fd.INGEST_COLUMNS)
+        return self._current("rows", ROW_SCHEMA).select(*fd.INGEST_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._current(self._table("quarantine", QUARANTINE_SCHEMA)).select(
+        return self._current("quarantine", QUARANTINE_SCHEMA).select(
             "file_name", "delivery_id", "line_no", "line", "reason")
 
     def sums(self, *keys: str) -> DataFrame:
         """Sums of the current lines by ``keys`` out of location, year, month and sale_date."""
-        return self._current(self._table("sums", SUMS_SCHEMA)).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
+        return self._current("sums", SUMS_SCHEMA).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        known = self.ledger().select("delivery_id").distinct()
-        stored = [self._table(name, schema).join(self.ledger(), ["delivery_id", "batch_id"], "left_semi").select("delivery_id", "line_no")
+        version = self.version()
+        ledger = self.ledger(version)
+        known = ledger.select("delivery_id").distinct()
+        stored = [self._table(name, schema, version).join(ledger, ["delivery_id", "batch_id"], "left_semi").select("delivery_id", "line_no")
                   for name, schema in (("rows", ROW_SCHEMA), ("quarantine", QUARANTINE_SCHEMA))]
         repeated = batch.select("delivery_id").distinct().join(known, "delivery_id", "left_semi")
         # Only the stored lines of deliveries that this batch brings again are looked at.
@@ -103,16 +141,16 @@ class LineTable:
             if lines.isEmpty():
                 return None
             number = (self.ledger().agg(F.max("batch_id")).first()[0] or 0) + 1
-            folder = lambda name: posixpath.join(self.path, name, f"batch_id={number}")
-            fd.parse_good_lines(lines, keep=["delivery_id"]).write.mode("overwrite").parquet(folder("rows"))
-            fd.bad_lines(lines).write.mode("overwrite").parquet(folder("quarantine"))
-            good = self.spark.read.schema(ROW_SCHEMA).parquet(folder("rows"))
+            folders = {name: self.new_folder(name, f"batch_id={number}") for name in TABLES}
+            fd.parse_good_lines(lines, keep=["delivery_id"]).write.mode("overwrite").parquet(folders["rows"])
+            fd.bad_lines(lines).write.mode("overwrite").parquet(folders["quarantine"])
+            good = self.spark.read.schema(ROW_SCHEMA).parquet(folders["rows"])
             target = F.when(in_categories(self.targets), amount()).otherwise(0) if self.targets else F.lit(0).cast("long")
             good.groupBy("delivery_id", "location", "year", "month", "sale_date").agg(
                 F.count(F.lit(1)).alias("lines"), F.sum(amount()).alias("amount"), F.sum(target).alias("target_amount"),
-                F.sum("total_price").alias("stored_total")).write.mode("overwrite").parquet(folder("sums"))
+                F.sum("total_price").alias("stored_total")).write.mode("overwrite").parquet(folders["sums"])
             fd.deliveries(lines).select("file_name", "delivery_id", "arrived_at", "lines").write.mode(
-                "overwrite").parquet(folder("ledger"))
+                "overwrite").parquet(folders["ledger"])
             return number
         finally:
             lines.unpersist()
