@@ -64,10 +64,11 @@ def resolve_revisits(records: DataFrame, slice_by: str = "day") -> DataFrame:
     revisits = keyed.withColumn("inside", F.max(response).over(earlier)).where("kind = 'revisit'")
     asked = revisits.join(carried, ["page", "slice"], "left").withColumn("response_id", F.coalesce("inside", "carried")["record_id"])
 
-    stored = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), _lower_keys(F.col("headers")).alias("stored"), "html").dropDuplicates(["response_id"])
+    stored = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), _lower_keys(F.col("headers")).alias("stored"), "html")
+    stored = stored.withColumn("dealt", F.xxhash64("response_id")).dropDuplicates(["response_id", "dealt"])
     # Revisits without a response match nothing; the second key deals them over all tasks instead of one.
-    dealt = F.when(F.col("response_id").isNull(), F.xxhash64("record_id", "captured_at")).otherwise(F.lit(0))
-    found = asked.withColumn("dealt", dealt).join(stored.withColumn("dealt", F.lit(0).cast("long")), ["response_id", "dealt"], "left").withColumn(
+    dealt = F.when(F.col("response_id").isNull(), F.xxhash64("record_id", "captured_at")).otherwise(F.xxhash64("response_id"))
+    found = asked.withColumn("dealt", dealt).join(stored, ["response_id", "dealt"], "left").withColumn(
         "outcome", F.when(F.col("response_id").isNull(), "no response").when(_same_page(F.col("headers"), F.col("stored")), "resolved").otherwise("changed")
     )
     sent = F.map_filter("headers", lambda k, v: ~k.isin(*FIXED_HEADERS))
