@@ -76,3 +76,15 @@ def test_forecast_of_a_known_weekly_pattern(spark):
     assert {r["forecast_date"] for r in out} == {days[-1] + dt.timedelta(days=i) for i in range(1, 29)}
     assert len(out) == 56
     assert all(abs(r["forecast"] - (140 if r["weekday"] == 7 else 70)) < 1e-6 for r in out if r["location"] == "A")
+
+
+def test_equal_receipts_are_one_training_example(spark):
+    # Made-up receipts: 4,000 with two combinations of codes, of which one holds target products six times as often.
+    rows = [(str(i), "A", i % 2 + 1, 9, "0", "1", "2", "tea" if i % 20 < (2 if i % 2 else 12) else "rice") for i in range(4000)]
+    lines = spark.createDataFrame(rows, "receipt_id string, location string, weekday int, hour int, holiday_flag string, buyer_sex string, buyer_age string, category_name string")
+    stores = spark.createDataFrame([("A", "office")], "location string, site_type string")
+    receipts = models.receipt_features(lines, stores, ["tea"]).selectExpr("*", "double(has_target) AS label", "false AS is_check")
+    examples = models.weighted_examples(receipts).collect()
+    assert sorted((r["weekday"], r["label"], r["weight"]) for r in examples) == [("1", 0.0, 800.0), ("1", 1.0, 1200.0), ("2", 0.0, 1800.0), ("2", 1.0, 200.0)]
+    scored = models.target_purchase_propensity(lines, stores, ["tea"]).groupBy("weekday").agg({"propensity": "avg", "receipt_id": "count"}).collect()
+    assert {r["weekday"]: (round(r["avg(propensity)"], 1), r["count(receipt_id)"]) for r in scored} == {"1": (0.6, 2000), "2": (0.1, 2000)}

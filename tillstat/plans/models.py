@@ -17,7 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -200,11 +200,19 @@ def receipt_features(lines: DataFrame, stores: DataFrame, targets: Iterable[str]
 
 def propensity_features() -> Pipeline:
     """Index and one-hot encode the receipt codes into one feature vector."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in _CATEGORICAL]
+    idx = StringIndexer(inputCols=_CATEGORICAL, outputCols=[f"{c}_i" for c in _CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in _CATEGORICAL], outputCols=[f"{c}_v" for c in _CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in _CATEGORICAL], outputCol="features")
-    return Pipeline(stages=[*idx, enc, vec])
+    return Pipeline(stages=[idx, enc, vec])
+
+
+def weighted_examples(receipts: DataFrame) -> DataFrame:
+    """Receipts with equal codes, label and ``is_check`` as one row, with their number as ``weight``.
+
+    A model learns the same from them, and there are only as many as the codes have combinations.
+    """
+    return receipts.groupBy(*_CATEGORICAL, "label", "is_check").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def target_purchase_propensity(lines: DataFrame, stores: DataFrame, targets: Iterable[str],
@@ -212,22 +220,24 @@ def target_purchase_propensity(lines: DataFrame, stores: DataFrame, targets: Ite
     """Fit a logistic model of 'the receipt holds a target product' on the
     receipts outside a hash-chosen hold-out share; score every receipt.
     """
-    feats = receipt_features(lines, stores, targets).withColumn(
-        "label", F.col("has_target").cast("double")).withColumn(
-        "is_holdout", uniform_by_key("receipt_id", seed) < holdout)
+    # Receipts are written to the checkpoint folder once; the encoders, the
+    # examples and the scores read them instead of re-aggregating lines.
+    feats = receipt_features(lines, stores, targets).withColumns({
+        "label": F.col("has_target").cast("double"),
+        "is_holdout": uniform_by_key("receipt_id", seed) < holdout,
+        "is_check": uniform_by_key("receipt_id", seed + 1) >= 0.75}).checkpoint(eager=True)
     train = feats.where(~F.col("is_holdout"))
     encoder = propensity_features().fit(train)
-    # Encoded receipts are written to the checkpoint folder once; the search
-    # and the training iterations read them instead of re-aggregating lines.
-    encoded = encoder.transform(feats).checkpoint(eager=True)
+    examples = encoder.transform(weighted_examples(train)).select("features", "label", "weight", "is_check").checkpoint(eager=True)
     # Regularisation strength chosen on a validation split of the training
     # receipts, by log loss; the encoders are fitted once, outside the search.
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=30)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.003, 0.03, 0.3]).build()
-    tuner = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
-                                 evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"))
-    model = tuner.fit(encoded.where(~F.col("is_holdout"))).bestModel
-    scored = model.transform(encoded).withColumn("propensity", vector_to_array("probability")[1])
+    log_loss = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss", weightCol="weight")
+    fitted, checked = examples.where(~F.col("is_check")), examples.where("is_check")
+    best = min(grid, key=lambda params: log_loss.evaluate(lr.fit(fitted, params).transform(checked)))
+    model = lr.fit(examples, best)
+    scored = model.transform(encoder.transform(feats)).withColumn("propensity", vector_to_array("probability")[1])
     return scored.select("receipt_id", "location", "site_type", "weekday", "hour", "holiday", "buyer_sex",
                          "buyer_age", "has_target", "propensity", "is_holdout")
 
