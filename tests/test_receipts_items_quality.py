@@ -8,8 +8,10 @@ from collections import Counter
 
 import pytest
 from pos_compare import assert_same_rows
+from pyspark.sql import functions as F
 
 from tillstat.plans import baskets, items, quality, receipts
+from tillstat.schema import POS_FIELDS
 
 CASES = [
     (receipts.run_receipt_summary, receipts.RECEIPT_SUMMARY_SQL),
@@ -82,3 +84,12 @@ def test_receipt_sample_whole_and_reproducible(spark, root, duck):
     kept = Counter(r[1] for r in ra)
     for s, n in per_store.items():
         assert abs(kept.get(s, 0) - n * 0.01) <= 4 * math.sqrt(n * 0.01) + 1
+
+
+def test_few_lines_without_copy_are_grouped(spark):
+    # Made-up lines: 20,000 different ones, of which three come again, one of them without a barcode.
+    columns = [F.lit(1).cast(kind).alias(name) for name, kind in POS_FIELDS if name not in ("receipt_id", "jan_code")]
+    lines = spark.range(20000).select(F.col("id").cast("string").alias("receipt_id"), F.when(F.col("id") != 7, "4").alias("jan_code"), *columns)
+    lines = lines.unionByName(lines.where("receipt_id IN ('7', '8', '9')")).unionByName(lines.where("receipt_id = '9'"))
+    assert 7 <= quality.possible_repeats(lines).count() < 100
+    assert sorted((r.receipt_id, r.jan_code, r.copies) for r in quality.repeated_lines(lines).collect()) == [("7", None, 2), ("8", "4", 2), ("9", "4", 3)]

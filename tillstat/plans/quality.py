@@ -14,11 +14,24 @@ from tillstat.schema import POS_COLUMNS
 from tillstat.sources.tables import PosTables
 
 
+def possible_repeats(lines: DataFrame) -> DataFrame:
+    """All lines that have a copy, and few others.
+
+    Lines are counted by a hash of all columns.  Each hash that occurs more than once sets one of 2^25 bits, and
+    lines whose bit isn't set are left out.  The bits fit every task, however many lines there are.
+    """
+    hashed = lines.select(*POS_COLUMNS, F.xxhash64(*POS_COLUMNS).alias("_hash"))
+    word, bit = F.shiftright("_hash", 6).bitwiseAND(F.lit((1 << 19) - 1)), F.col("_hash").bitwiseAND(F.lit(63)).cast("int")
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_lines")).where("_lines >= 2")
+    bits = repeated.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    return hashed.join(F.broadcast(bits), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).select(*POS_COLUMNS)
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Groups of lines identical in all twenty columns (NULL equal to NULL),
     with their number of copies."""
     return (
-        lines.groupBy(*POS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        possible_repeats(lines).groupBy(*POS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
 
