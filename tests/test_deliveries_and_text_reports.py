@@ -7,7 +7,8 @@ import datetime as dt
 from pos_compare import assert_same_rows
 
 from tillstat.plans import deliveries, quality, reports
-from tillstat.schema import REPORT_FOLDERS
+from tillstat.schema import POS_COLUMNS, REPORT_FOLDERS
+from tillstat.sources import feed
 from tillstat.sources.tables import PosTables
 
 
@@ -55,3 +56,19 @@ def test_reports_from_text_files(spark, small_root, tmp_path):
             ("store_total_sales_report", "﻿店1\t200")} <= lines
     assert [(r.file_name.rsplit("/", 1)[1], r.line, r.reason) for r in spark.read.parquet(paths[2]).collect()] == [("x.csv", "broken", "field_count")]
     assert (tmp_path / "out" / REPORT_FOLDERS["onigiri_count_report"]).is_dir()
+
+
+def test_lines_typed_once_give_the_parsed_rows(spark):
+    # Made-up lines: a good one, one without hour and barcode, and three that no column type fits.
+    good = "店1,1,2003,01,06,1,1,10,0,0,,,鮭,0400000000011,100,2,200,M,01,おにぎり"
+    texts = [good, good.replace(",10,0,0,", ",,,,").replace("0400000000011", ""), good.replace("2003", "x"), good.replace(",200,", ",99999999999999999999,"), "broken"]
+    lines = spark.createDataFrame([("a.csv", i, text) for i, text in enumerate(texts, 2)], "file_name string, line_no long, line string")
+    classified = feed.classify(lines)
+    columns = [c for c in POS_COLUMNS if c != "maker"]
+    typed = feed.typed_lines(classified, columns, ["line"])
+    expected = feed.parse_good_lines(classified).select(*columns, "sale_date", "is_holiday")
+    found = feed.good_rows(typed, columns).select(*expected.columns)
+    assert found.schema.simpleString() == expected.schema.simpleString()
+    assert found.collect() == expected.collect()
+    assert [(r.line, r.reason) for r in typed.where("reason IS NOT NULL").collect()] == [(texts[2], "not_integer"), (texts[3], "not_integer"), (texts[4], "field_count")]
+    assert set(typed.columns) == {"reason", "line", *columns} and typed.where("reason IS NULL AND line IS NOT NULL").isEmpty()

@@ -5,7 +5,7 @@ before anything is replaced, computes its analysis over the parsed good
 lines, and writes tab-separated text with no header, replacing its previous
 output.  The returned DataFrame is the written report as read back.
 
-``all_reports_one_read`` parses the feed once into a checkpointed copy and
+``all_reports_one_read`` parses the feed once into a cached copy and
 writes all six reports from it into a fresh run folder, so a failed run
 leaves the previous run's reports in place.  ``reports_from_text_files`` does
 the same for a path to till files that were never loaded into a feed table.
@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 from tillstat.functions.columns import in_categories, ratio, target_sum
 from tillstat.functions.text import compact_date, date_label, holiday_text, join_fields, number_text, two_decimals
 from tillstat.plans import core
-from tillstat.plans.feed_jobs import INGEST_POS_FEED_SQL, validated_rows, write_quarantine
+from tillstat.plans.feed_jobs import INGEST_POS_FEED_SQL, validated_rows
 from tillstat.schema import DAILY_REPORT_STORES, REPORT_FOLDERS, WEEKDAY_NAMES
 from tillstat.session import output_path
 from tillstat.sources import feed as fd
-from tillstat.sources.sinks import read_text_folders, read_text_report, write_table, write_text_folders, write_text_report
+from tillstat.sources.sinks import read_text_folders, read_text_report, read_text_tree, write_table, write_text_folders, write_text_report
 from tillstat.sources.tables import PosTables
 
 TAB = "\t"
 
+# What the six reports use of a line.
+REPORT_COLUMNS = ["location", "year", "month", "day", "weekday", "holiday_flag", "item_name", "unit_price", "quantity", "total_price", "category_name"]
+
 # ---------------------------------------------------------------- report bodies
 
 
@@ -269,6 +272,19 @@ def write_all_reports(reports: FeedReports, rows: DataFrame, out: str) -> DataFr
     return reduce(DataFrame.unionByName, written)
 
 
+def write_checked_reports(reports: FeedReports, classified: DataFrame, bad_columns: list[str], out: str, quarantine: str) -> DataFrame:
+    """Write ``bad_columns`` of all malformed lines to the table ``quarantine``, then all six reports of the others.
+
+    Lines are checked and typed once.  What the reports use of them is cached by column until they are written.
+    """
+    typed = fd.typed_lines(classified, REPORT_COLUMNS, bad_columns).persist()
+    try:
+        write_table(typed.where("reason IS NOT NULL").select(*bad_columns, "reason"), quarantine)
+        return write_all_reports(reports, fd.good_rows(typed, REPORT_COLUMNS), out)
+    finally:
+        typed.unpersist()
+
+
 def reports_from_text_files(spark: SparkSession, path: str, tables: PosTables, out: str, quarantine: str) -> DataFrame:
     """All six reports of the till files at ``path`` (a file or a folder tree), as (report, line).
 
@@ -276,32 +292,28 @@ def reports_from_text_files(spark: SparkSession, path: str, tables: PosTables, o
     table ``quarantine`` with their file and reason.  Spark's text reader drops
     the byte-order mark that starts a file.
     """
-    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
-    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.regexp_replace("value", r"\r\z", "").alias("line"))
-    classified = fd.classify_text(lines, F.col("line")).checkpoint(eager=True)
-    write_table(classified.where("reason IS NOT NULL").select("file_name", "line", "reason"), quarantine)
-    return write_all_reports(FeedReports(spark, tables), fd.parse_good_lines(classified), out).select("report", "line")
+    text = read_text_tree(spark, path)
+    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("line"))
+    classified = fd.classify_text(lines, F.col("line"))
+    return write_checked_reports(FeedReports(spark, tables), classified, ["file_name", "line"], out, quarantine).select("report", "line")
 
 
 def all_reports_one_read(spark: SparkSession, tables: PosTables, out_root: str,
                          run_id: str | None = None) -> DataFrame:
     """Validate once, parse once, write all six reports into ``out_root/run=<id>``.
 
-    The parsed current lines are checkpointed (written to the shared
-    checkpoint folder) so the six reports read one copy instead of parsing
+    The six reports read one typed copy of the current lines instead of parsing
     the feed six times.  Returns (report, folder, lines) per written folder.
     """
     run_id = run_id or uuid.uuid4().hex
     run_dir = posixpath.join(out_root, f"run={run_id}")
     reports = FeedReports(spark, tables)
-    classified = fd.classify(fd.current_lines(tables.pos_feed)).checkpoint(eager=True)
-    write_quarantine(fd.bad_lines(classified), posixpath.join(run_dir, "_quarantine"))
-    rows = fd.parse_good_lines(classified)
-    summary = write_all_reports(reports, rows, run_dir)
+    classified = fd.classify(fd.current_lines(tables.pos_feed))
+    summary = write_checked_reports(reports, classified, ["file_name", "delivery_id", "line_no", "line"], run_dir, posixpath.join(run_dir, "_quarantine"))
     counts = summary.groupBy("report", "folder").agg(F.count(F.lit(1)).alias("lines"))
     # Reports that wrote no line still get a row for their folder.
     empty = spark.createDataFrame(
-        [(r, REPORT_FOLDERS[r]) for r, (_, _, part) in reports.bodies(rows).items() if part is None],
+        [(r, folder) for r, folder in REPORT_FOLDERS.items() if r != "daily_target_sales_store_reports"],
         "report string, folder string")
     return empty.join(counts, ["report", "folder"], "full_outer").select(
         "report", "folder", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))

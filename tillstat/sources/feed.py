@@ -145,13 +145,28 @@ def parse_good_lines(classified: DataFrame, keep: list[str] | None = None) -> Da
     """Typed receipt lines of the good lines, with sale_date, is_holiday,
     file_name and line_no (plus any ``keep`` columns of the feed)."""
     keep = keep or []
-    return (
-        classified.where(F.col("reason").isNull())
-        .select(*typed_fields(F.col("fields")), "file_name", "line_no", *keep)
-        .withColumn("sale_date", calendar_date())
-        .withColumn("is_holiday", F.col("holiday_flag").eqNullSafe(F.lit("1")))
-        .select(*INGEST_COLUMNS, *keep)
-    )
+    good = classified.where(F.col("reason").isNull())
+    return _dated(good.select(*typed_fields(F.col("fields")), "file_name", "line_no", *keep)).select(*INGEST_COLUMNS, *keep)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("sale_date", calendar_date()).withColumn("is_holiday", F.col("holiday_flag").eqNullSafe(F.lit("1")))
+
+
+def typed_lines(classified: DataFrame, columns: list[str], bad_columns: list[str]) -> DataFrame:
+    """Classified lines to keep for several readers: the typed ``columns`` of good lines, ``bad_columns`` of bad ones.
+
+    Readers neither split nor cast a line again.
+    """
+    good = F.col("reason").isNull()
+    typed = {name: column for column, (name, _) in zip(typed_fields(F.col("fields")), POS_FIELDS)}
+    return classified.select(
+        "reason", *[F.when(~good, F.col(c)).alias(c) for c in bad_columns], *[F.when(good, typed[c]).alias(c) for c in columns])
+
+
+def good_rows(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """The good ones of ``typed_lines`` with sale_date and is_holiday."""
+    return _dated(typed.where(F.col("reason").isNull()).select(*columns))
 
 
 def validate_feed(feed: DataFrame) -> DataFrame:

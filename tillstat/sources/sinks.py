@@ -47,6 +47,20 @@ def read_text_folders(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("folder"), F.col("value").alias("line"))
 
 
+def read_text_tree(spark: SparkSession, path: str) -> DataFrame:
+    """Lines, ended by line feeds, of the file ``path`` or of all files below it.
+
+    Spark lists folders with up to 10,000 tasks, one a folder; a few per core list thousands of small folders much sooner.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def read_text_report(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a written report as a ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")
