@@ -14,12 +14,14 @@ sums over the files, so that no task needs to know another's length while it wri
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,31 +34,48 @@ END_ID = 2
 NULL_ID = np.iinfo(np.int64).min
 #: Words whose ids a worker remembers; it starts afresh when there are more.
 REMEMBERED_WORDS = 600_000
+#: Texts are encoded in groups of about this size: the larger, the more often a word repeats within one.
+GROUP_CHARS = 1 << 22
 
 
 def _only_letters(word: str) -> bool:
     """Whether the tokenizer sees nothing but letters; it splits some letters, such as U+09DF, into a letter and a mark."""
-    return word.isascii() and word.isalpha() or unicodedata.normalize("NFC", word).lower().isalpha()
+    return word.isalpha() and (_is_latin(word) or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
+def _is_latin(text: str) -> bool:
+    """Whether all characters are below U+0100, where each letter has one lower case and none joins with its neighbours."""
+    if text.isascii():
+        return True
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 def _encoder(tokenizer_file: str, dtype: str):
     """Encodes texts word by word, each distinct word once.
 
-    The tokenizer drops white space and never joins what white space separates, nor letters and the
+    The tokenizer drops white space and case and never joins what white space separates, nor letters and the
     punctuation after them, so the ids of a text are those of its words and their endings.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    kept = worker_cache(dtype, tokenizer_file)
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
-    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    worker = worker_cache(dtype, tokenizer_file)
+    if not worker:
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        worker.update(tokenizer=tokenizer, ends_word=ends_word, kept={})
+    tokenizer, ends_word, kept = worker["tokenizer"], worker["ends_word"], worker["kept"]
+    whole = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def learn(words: set[str]) -> None:
         """Runs of letters are encoded many at a time; each ends with the first token that ends a word."""
         plain = [w for w in words if _only_letters(w)]
-        lines = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+        lines = [plain[i : i + 50] for i in range(0, len(plain), 50)]
         other = list(words.difference(plain))
         for line, found in zip(lines, tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False), strict=True):
             ids = np.array(found.ids, dtype=dtype)
@@ -68,19 +87,29 @@ def _encoder(tokenizer_file: str, dtype: str):
                 other.extend(line)
         kept.update((w, np.array(found.ids, dtype=dtype).tobytes()) for w, found in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True))
 
+    def folded(text: str) -> str:
+        """The text with blanks between words, and in lower case if that surely changes no id: special tokens are matched by case."""
+        text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+        lower = text.lower() if _is_latin(text) else text
+        return text if any(token.lower() in lower for token in whole) else lower
+
     def encode(texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        words = pc.split_pattern(pa.array(map(folded, texts), pa.large_string()), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(kept) > REMEMBERED_WORDS:
             kept.clear()
-        new = {w for text in words for w in text if w not in kept}
-        parts = {w: (stem, w[len(stem) :]) for w in new if (stem := w.rstrip(".,;:!?")) != w and _only_letters(stem)}
+        new = {w for w in distinct if w not in kept}
+        parts = {w: (stem, w[len(stem) :]) for w in new if (stem := w.rstrip(string.punctuation)) != w and _only_letters(stem)}
         learn({part for pair in parts.values() for part in pair if part not in kept} | new.difference(parts))
         kept.update((w, kept[stem] + kept[ending]) for w, (stem, ending) in parts.items())
-        found = [b"".join(map(kept.__getitem__, text)) for text in words]
+        ids = pa.array(map(kept.__getitem__, distinct), pa.large_binary()).take(coded.indices)
         for w in {*new, *(part for pair in parts.values() for part in pair)}:
             if len(w) > LONGEST_REMEMBERED:
                 del kept[w]
-        return found
+        _, starts, data = ids.buffers()
+        ends = np.frombuffer(starts, "<i8")[words.offsets.to_numpy()].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
 
     return encode
 
@@ -117,7 +146,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, wide: b
         def encoded() -> Iterator[bytes]:
             for batch in batches:
                 ids.append(np.array([NULL_ID if i is None else i for i in batch.column("id").to_pylist()], dtype="<i8"))
-                for texts in by_bytes(batch.column("text").to_pylist()):
+                for texts in by_bytes(batch.column("text").to_pylist(), GROUP_CHARS):
                     found = encode(texts)
                     lengths.extend(len(x) // len(end) + 1 for x in found)
                     yield b"".join(x + end for x in found)
