@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstat.llm import ball_tree, main_text, toxicity
 from tillstat.llm.page_tree import parse
-from tillstat.llm.revisits import resolve_revisits
+from tillstat.llm.revisits import _asked_for, resolve_revisits
 
 
 def test_toxicity_learns_pairs_of_terms(spark):
@@ -130,6 +130,14 @@ def test_a_response_stored_twice_counts_once(spark):
     assert [(r["record_id"], r["html"]) for r in resolve_revisits(table).collect()] == [("b", "x")]
 
 
+def test_only_pages_that_a_revisit_refers_to_are_moved(spark):
+    stored = spark.range(20_000).select(F.concat(F.lit("r"), "id").alias("response_id"), F.lit("page").alias("html"))
+    asked = spark.range(0, 20_000, 4).select(F.concat(F.lit("r"), "id").alias("response_id")).union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    kept = {int(r["response_id"][1:]) for r in _asked_for(stored, asked).collect()}
+    assert kept >= set(range(0, 20_000, 4)) and len(kept) < 5_100
+    assert _asked_for(stored, asked.limit(0)).count() == 0
+
+
 def texts_of(page):
     return [t for _, t in sorted(x for b in parse(page) for x in b.texts)]
 

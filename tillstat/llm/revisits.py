@@ -15,6 +15,8 @@ FIXED_HEADERS = (
     "connection", "keep-alive", "proxy-authenticate", "proxy-authentication-info", "proxy-authorization", "proxy-connection", "te", "trailer",
     "transfer-encoding", "upgrade", "content-encoding", "content-length", "content-range", "content-type",
 )
+#: Bits that mark the responses asked for: 8 MB, enough to leave out most others among tens of millions.
+MARKS = 1 << 26
 #: Query parameters that do not choose a page.
 TRACKING = r"(utm_[a-z]+|gclid|fbclid|ref)"
 
@@ -43,6 +45,19 @@ def _same_page(own: Column, stored: Column) -> Column:
     return F.when(own["etag"].isNotNull(), tag(own).eqNullSafe(tag(stored))).when(own["last-modified"].isNotNull(), own["last-modified"].eqNullSafe(stored["last-modified"])).otherwise(True)
 
 
+def _asked_for(stored: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of `stored` whose response_id is in `asked`, and perhaps a few more, found without moving any page.
+
+    The ids asked for are marked in a bitmap of fixed size that every task gets; others that fall on a marked bit stay too.
+    """
+    place = F.pmod(F.xxhash64("response_id"), F.lit(MARKS))
+    part, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit(32_767))
+    marks = asked.where(F.col("response_id").isNotNull()).groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return stored.withColumn("part", part).join(F.broadcast(marks), "part").where(marked).drop("part", "marks")
+
+
 def resolve_revisits(records: DataFrame, slice_by: str = "day") -> DataFrame:
     """One row per revisit in `records`: record_id, url, captured_at, outcome, response_id, headers, html.
 
@@ -52,7 +67,8 @@ def resolve_revisits(records: DataFrame, slice_by: str = "day") -> DataFrame:
     A response that is stored twice counts once.
 
     Captures of one URL are searched in slices of time, and the last response of each slice is carried into the
-    later ones, so a URL with very many captures is shared by many tasks.  Pages join only after the match.
+    later ones, so a URL with very many captures is shared by many tasks.  Pages join only after the match,
+    and only those of responses that some revisit refers to are moved.
     """
     keyed = records.select("record_id", "kind", "url", "captured_at", _lower_keys(F.col("headers")).alias("headers"), canonical_url(F.col("url")).alias("page"))
     keyed = keyed.withColumns({"slice": F.date_trunc(slice_by, "captured_at"), "micros": F.unix_micros("captured_at")})
@@ -65,7 +81,7 @@ def resolve_revisits(records: DataFrame, slice_by: str = "day") -> DataFrame:
     asked = revisits.join(carried, ["page", "slice"], "left").withColumn("response_id", F.coalesce("inside", "carried")["record_id"])
 
     stored = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), _lower_keys(F.col("headers")).alias("stored"), "html")
-    stored = stored.withColumn("dealt", F.xxhash64("response_id")).dropDuplicates(["response_id", "dealt"])
+    stored = _asked_for(stored, asked.select("response_id")).withColumn("dealt", F.xxhash64("response_id")).dropDuplicates(["response_id", "dealt"])
     # Revisits without a response match nothing; the second key deals them over all tasks instead of one.
     dealt = F.when(F.col("response_id").isNull(), F.xxhash64("record_id", "captured_at")).otherwise(F.xxhash64("response_id"))
     found = asked.withColumn("dealt", dealt).join(stored, ["response_id", "dealt"], "left").withColumn(
